@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date, day_range
-from fxmart.operators import metrics
+from fxmart.operators import metrics, quality, reports
 from fxmart.operators.rates import usd_rates as choose_usd_rates
 from fxmart.sources.parquet import read_table
 from fxmart.specs import TRANSFER_COLUMNS
@@ -89,3 +89,157 @@ def fx_convert(spark: SparkSession, folder: str) -> DataFrame:
 def rows_of_day(spark: SparkSession, folder: str, day: dt.date | str = EXTRACT_DAY) -> DataFrame:
     """All transfers rows of one calendar day, repeats kept."""
     return _tx(spark, folder).where(day_range("transaction_dt", day)).select(*TRANSFER_COLUMNS)
+
+
+# --- conforming and checks --------------------------------------------------
+
+TIER_AS_OF = dt.date(2024, 9, 30)
+
+
+def conform_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Source transfers typed as in staging, times rounded to whole seconds."""
+    return quality.conform_transfers(_tx(spark, folder))
+
+
+def conform_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rates typed as in staging, times rounded to whole seconds."""
+    return quality.conform_rates(_rates(spark, folder))
+
+
+def key_violations_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary-key values of the source transfers that staging would refuse."""
+    return quality.key_violations_transfers(_tx(spark, folder))
+
+
+def key_violations_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate keys with nulls or repeats, and pair-days quoted with several rates."""
+    return quality.key_violations_rates(_rates(spark, folder))
+
+
+def constraint_violations_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Source transfer rows breaking a staging column constraint, with reasons."""
+    return quality.constraint_violations_transfers(_tx(spark, folder))
+
+
+def constraint_violations_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rate rows breaking a staging constraint, with reasons."""
+    return quality.constraint_violations_rates(_rates(spark, folder))
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Source transfers delivered more than once with identical content."""
+    return quality.exact_duplicate_rows(_tx(spark, folder))
+
+
+def round_to_second(spark: SparkSession, folder: str) -> DataFrame:
+    """How each distinct source time rounds to whole seconds."""
+    return quality.rounding_report(_tx(spark, folder))
+
+
+def merge_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows that share the account-based merge key after rounding."""
+    return quality.merge_key_collisions(_tx(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct rows of every source and staging table."""
+    names = ["transfers", "currencies", "landed_lines", "staged_transfers", "staged_rates", "mart_metrics"]
+    return quality.table_row_counts({n: read_table(spark, folder, n) for n in names})
+
+
+def storage_tier(spark: SparkSession, folder: str, as_of: dt.date | str = TIER_AS_OF) -> DataFrame:
+    """Each stored staging day with its age tier and grain."""
+    return reports.tier_report(read_table(spark, folder, "staged_transfers"), as_of)
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def missing_rate_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible volume per day and currency that fell back to rate 1."""
+    return reports.missing_rate_usage(_tx(spark, folder), _rates(spark, folder))
+
+
+def rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Currency-days without a usable rate into the reporting currency."""
+    return reports.rate_gaps(_rates(spark, folder))
+
+
+def chargeback_restatement_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Which earlier mart days each day's chargebacks restate."""
+    return reports.chargeback_restatement_days(_tx(spark, folder))
+
+
+def monthly_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rollup of the mart per currency."""
+    return reports.monthly_currency_totals(_tx(spark, folder), _rates(spark, folder))
+
+
+def currency_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each currency's share of the day's converted total."""
+    return reports.currency_share_by_day(_tx(spark, folder), _rates(spark, folder))
+
+
+def rolling_7day_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day totals per currency."""
+    return reports.rolling_7day_metrics(_tx(spark, folder), _rates(spark, folder))
+
+
+def top_senders_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten largest senders by converted volume per month and currency."""
+    return reports.top_senders_monthly(_tx(spark, folder), _rates(spark, folder))
+
+
+def daily_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations started per day and the statuses they reached."""
+    return reports.daily_status_funnel(_tx(spark, folder))
+
+
+def chargeback_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of completed operations charged back, per month and type."""
+    return reports.chargeback_rate_by_type(_tx(spark, folder))
+
+
+def latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest status step of every operation."""
+    return reports.latest_status(_tx(spark, folder))
+
+
+def processing_time_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Queue-to-done times per day and currency."""
+    return reports.processing_time_by_day(_tx(spark, folder))
+
+
+def blocked_operations_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocked operations per day and type."""
+    return reports.blocked_operations_daily(_tx(spark, folder))
+
+
+def account_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last activity and volume of every sending account."""
+    return reports.account_activity_span(_tx(spark, folder))
+
+
+def account_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations and amounts between account pairs per currency."""
+    return reports.account_pair_flows(_tx(spark, folder))
+
+
+def daily_type_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed volume per day, type and currency."""
+    return reports.daily_type_volume(_tx(spark, folder), _rates(spark, folder))
+
+
+def repair_mart_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored mart with the swapped sender and ratio columns put right."""
+    return reports.repair_mart_columns(read_table(spark, folder, "mart_metrics"))
+
+
+def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored mart rows that differ from the mart recomputed from staging."""
+    return reports.mart_reconcile(read_table(spark, folder, "mart_metrics"), global_metrics_from_staging(spark, folder))
+
+
+def staging_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how staging differs from the rounded and resolved source."""
+    return reports.staging_source_reconcile(_tx(spark, folder), read_table(spark, folder, "staged_transfers"))
