@@ -10,15 +10,23 @@ session's scratch folder and return the written table read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date, day_range
 from fxmart.operators import metrics, quality, reports
 from fxmart.operators.rates import usd_rates as choose_usd_rates
+from fxmart.plans import compaction, daily, ingest, mart
+from fxmart.plans.runs import RunFolder
+from fxmart.session import fresh_folder
 from fxmart.sources.parquet import read_table
-from fxmart.specs import TRANSFER_COLUMNS
+from fxmart.sources.warehouse import MART_TABLE, STAGED_RATES, STAGED_TRANSFERS, Warehouse
+from fxmart.specs import MART_COLUMNS, RATES, TRANSFER_COLUMNS, TRANSFERS
+
+LOAD_AUDIT_SCHEMA = T.StructType([T.StructField(f, T.LongType()) for f in ingest.COUNT_FIELDS])
 
 SINGLE_DAY = dt.date(2024, 1, 15)
 EXTRACT_DAY = dt.date(2024, 2, 29)
@@ -243,3 +251,201 @@ def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def staging_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how staging differs from the rounded and resolved source."""
     return reports.staging_source_reconcile(_tx(spark, folder), read_table(spark, folder, "staged_transfers"))
+
+
+# --- jobs that write -------------------------------------------------------
+
+INGEST_DAY = dt.date(2023, 7, 20)
+RATES_DAY = dt.date(2023, 12, 20)
+RUN_DATE = dt.date(2023, 7, 21)
+EXPORT_DAY = dt.date(2024, 3, 15)
+EMPTY_DAY = dt.date(2022, 9, 30)
+CLEAR_DAY = dt.date(2023, 5, 1)
+MONTH_FIRST, MONTH_LAST = dt.date(2023, 7, 1), dt.date(2023, 7, 31)
+RATES_MONTH_FIRST, RATES_MONTH_LAST = dt.date(2023, 12, 1), dt.date(2023, 12, 31)
+SPAN_FIRST, SPAN_LAST = dt.date(2022, 10, 1), dt.date(2024, 9, 30)
+
+
+def new_warehouse(spark: SparkSession, folder: str, *adopt: str) -> Warehouse:
+    """A fresh warehouse under the scratch folder, starting from the named existing tables.
+
+    ``adopt`` takes ``staged_transfers``, ``staged_rates`` and ``mart_metrics``
+    from ``folder`` as the starting staging tables and mart.
+    """
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"), f"fxmart_{uuid.uuid4().hex[:12]}")
+    wh.init_tables()
+    targets = {"staged_transfers": STAGED_TRANSFERS, "staged_rates": STAGED_RATES, "mart_metrics": MART_TABLE}
+    for name in adopt:
+        wh.adopt(targets[name], read_table(spark, folder, name))
+    return wh
+
+
+def _staging(wh: Warehouse) -> DataFrame:
+    return wh.read(STAGED_TRANSFERS).select(*TRANSFERS.columns)
+
+
+def _staging_rates(wh: Warehouse) -> DataFrame:
+    return wh.read(STAGED_RATES).select(*RATES.columns)
+
+
+def _mart(wh: Warehouse) -> DataFrame:
+    return wh.read(MART_TABLE).select(*MART_COLUMNS)
+
+
+def ingest_transfers_day(spark: SparkSession, folder: str, day: dt.date | str = INGEST_DAY) -> DataFrame:
+    """Staging after loading one day of source transfers."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    ingest.ingest_transfers_day(wh, _tx(spark, folder), day)
+    return _staging(wh)
+
+
+def ingest_rates_day(spark: SparkSession, folder: str, day: dt.date | str = RATES_DAY) -> DataFrame:
+    """Staging rates after loading one day of source rates."""
+    wh = new_warehouse(spark, folder, "staged_rates")
+    ingest.ingest_rates_day(wh, _rates(spark, folder), day)
+    return _staging_rates(wh)
+
+
+def empty_day_guard(spark: SparkSession, folder: str, day: dt.date | str = EMPTY_DAY) -> DataFrame:
+    """Staging after loading a day without source rows: unchanged."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    ingest.ingest_transfers_day(wh, _tx(spark, folder), day)
+    return _staging(wh)
+
+
+def load_audit(spark: SparkSession, folder: str, day: dt.date | str = INGEST_DAY) -> DataFrame:
+    """Row counts of one daily transfers load."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    counts = ingest.ingest_transfers_day(wh, _tx(spark, folder), day)
+    return spark.createDataFrame([counts], LOAD_AUDIT_SCHEMA)
+
+
+def append_transfers(spark: SparkSession, folder: str, day: dt.date | str = EXPORT_DAY) -> DataFrame:
+    """Staging after appending one day's prepared transfers, refusing stored keys."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    day = as_date(day)
+    rows = ingest.extract_day(_tx(spark, folder), "transaction_dt", day)
+    ingest.append_batch(wh, ingest.TRANSFER_LOAD, rows, f"append-transfers-{day}")
+    return _staging(wh)
+
+
+def stage_batch(spark: SparkSession, folder: str, day: dt.date | str = EXPORT_DAY) -> DataFrame:
+    """Size of one day's materialised merge batch and its generated load ids."""
+    day = as_date(day)
+    rows = ingest.extract_day(_tx(spark, folder), "transaction_dt", day)
+    run = RunFolder(spark, "stage_batch", uuid.uuid4().hex)
+    batch = run.write("batch", ingest.prepare_batch(ingest.TRANSFER_LOAD, rows))
+    kept = batch.where(F.col("outcome") == "kept")
+    stats = kept.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("load_id").alias("n_load_ids"),
+        F.sum(F.col("load_id").isNull().cast("long")).alias("null_load_ids"),
+    ).first()
+    run.release()
+    return spark.createDataFrame(
+        [(stats["n_rows"], stats["n_load_ids"], stats["null_load_ids"] or 0)],
+        "n_rows bigint, n_load_ids bigint, null_load_ids bigint",
+    )
+
+
+def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged transfers written day-partitioned and clustered, read back with day."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    return wh.read(STAGED_TRANSFERS).select(*TRANSFERS.columns, "day")
+
+
+def upsert_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after merging July 2023's prepared transfers on the primary key."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    rows = ingest.extract_day(_tx(spark, folder), "transaction_dt", MONTH_FIRST, MONTH_LAST)
+    ingest.load_batch(wh, ingest.TRANSFER_LOAD, rows, f"transfers-{MONTH_FIRST}-{MONTH_LAST}")
+    return _staging(wh)
+
+
+def upsert_transfers_by_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after merging July 2023's prepared transfers on operation, accounts and time."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    rows = ingest.extract_day(_tx(spark, folder), "transaction_dt", MONTH_FIRST, MONTH_LAST)
+    ingest.load_by_accounts(wh, rows, f"transfers-{MONTH_FIRST}-{MONTH_LAST}")
+    return _staging(wh)
+
+
+def upsert_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rates after merging December 2023's prepared rates."""
+    wh = new_warehouse(spark, folder, "staged_rates")
+    rows = ingest.extract_day(_rates(spark, folder), "date_update", RATES_MONTH_FIRST, RATES_MONTH_LAST)
+    ingest.load_batch(wh, ingest.RATE_LOAD, rows, f"rates-{RATES_MONTH_FIRST}-{RATES_MONTH_LAST}")
+    return _staging_rates(wh)
+
+
+def clear_mart_day(spark: SparkSession, folder: str, day: dt.date | str = CLEAR_DAY) -> DataFrame:
+    """The mart after deleting one day's rows."""
+    wh = new_warehouse(spark, folder, "mart_metrics")
+    mart.clear_day(wh, day)
+    return _mart(wh)
+
+
+def refresh_mart_day(spark: SparkSession, folder: str, logical_date: dt.date | str = RUN_DATE) -> DataFrame:
+    """The mart after rebuilding the day before ``logical_date`` from staging."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    mart.refresh_mart_day(wh, logical_date)
+    return _mart(wh)
+
+
+def daily_run(spark: SparkSession, folder: str, logical_date: dt.date | str = RUN_DATE) -> DataFrame:
+    """The mart after the daily run: ingest the day, refresh the day before."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    daily.daily_run(wh, _tx(spark, folder), _rates(spark, folder), logical_date)
+    return _mart(wh)
+
+
+def backfill_range(
+    spark: SparkSession, folder: str, first: dt.date | str = MONTH_FIRST, last: dt.date | str = MONTH_LAST
+) -> DataFrame:
+    """The mart after ingesting and rebuilding a range of days."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    daily.backfill(wh, _tx(spark, folder), _rates(spark, folder), first, last)
+    return _mart(wh)
+
+
+def replay_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart after replaying the daily schedule over the whole span."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    daily.replay(wh, _tx(spark, folder), _rates(spark, folder), SPAN_FIRST, SPAN_LAST)
+    return _mart(wh)
+
+
+def compact_tiers(spark: SparkSession, folder: str, as_of: dt.date | str = TIER_AS_OF) -> DataFrame:
+    """Tier summary of a tier-partitioned copy of staged transfers."""
+    copy = compaction.compact(read_table(spark, folder, "staged_transfers"), fresh_folder(spark, "compacted"), as_of)
+    return compaction.tier_summary(copy)
+
+
+def restart_after_stop(spark: SparkSession, folder: str, day: dt.date | str = INGEST_DAY) -> DataFrame:
+    """The mart after a daily ingest and refresh that stopped midway was started again.
+
+    The first attempt loads the day's rates, then stops while publishing the
+    day's transfers: only the first of the touched staging days has been
+    replaced. The second attempt starts from the beginning with the same run
+    ids and completes; its result equals one uninterrupted run.
+    """
+    day = as_date(day)
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    tx, rates = _tx(spark, folder), _rates(spark, folder)
+    run_id = f"restart-{day}"
+
+    def attempt() -> None:
+        ingest.ingest_rates_day(wh, rates, day, run_id=f"{run_id}-rates")
+        ingest.ingest_transfers_day(wh, tx, day, run_id=f"{run_id}-transfers")
+        mart.refresh_mart_day(wh, day + dt.timedelta(days=1), run_id=f"{run_id}-mart")
+
+    ingest.ingest_rates_day(wh, rates, day, run_id=f"{run_id}-rates")
+    staged = ingest.stage_load(
+        wh, ingest.TRANSFER_LOAD, ingest.extract_day(tx, "transaction_dt", day), f"transfers-{day}", run_id=f"{run_id}-transfers"
+    )
+    if staged is not None:
+        merged = staged.load("merged")
+        first_day = merged.agg(F.min("day")).first()[0]
+        wh.overwrite_days(STAGED_TRANSFERS, merged.where(F.col("day") == F.lit(first_day)))
+    attempt()
+    return _mart(wh)

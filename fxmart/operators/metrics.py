@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.functions.predicates import is_chargeback, is_eligible
@@ -102,31 +102,81 @@ def _weighted(rows: DataFrame, tx: DataFrame, chargebacks: str) -> DataFrame:
     raise ValueError(f"chargebacks must be one of {CHARGEBACK_MODES}, got {chargebacks!r}")
 
 
-def aggregate_metrics(converted: DataFrame) -> DataFrame:
-    """Group converted rows by day and currency into the mart's six columns.
+def aggregate_wide(converted: DataFrame) -> DataFrame:
+    """Group converted rows by day and currency, keeping exact, unrounded figures.
 
     Expects ``day``, ``currency_code``, ``operation_id``,
-    ``account_number_from``, ``amount``, ``rate`` and ``weight``. The total is
-    an exact decimal sum rounded half away from zero once, after summing.
+    ``account_number_from``, ``amount``, ``rate`` and ``weight``. Output:
+    ``day``, ``currency_code``, ``total`` (exact decimal sum), ``cnt`` and
+    ``senders``. The sum combines map-side; the two distinct counts expand
+    each row once per count, which Spark also de-duplicates map-side.
     """
-    agg = converted.groupBy("day", "currency_code").agg(
-        F.sum((F.col("amount") * F.col("weight")) * F.col("rate")).alias("_total"),
-        F.count_distinct("operation_id").alias("cnt_transactions"),
-        F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
+    return converted.groupBy("day", "currency_code").agg(
+        F.sum((F.col("amount") * F.col("weight")) * F.col("rate")).alias("total"),
+        F.count_distinct("operation_id").alias("cnt"),
+        F.count_distinct("account_number_from").alias("senders"),
     )
-    ratio = F.col("cnt_transactions").cast("decimal(20,0)") / F.col("cnt_accounts_make_transactions").cast(
-        "decimal(20,0)"
+
+
+def _ratio() -> Column:
+    return F.round(F.col("cnt").cast("decimal(20,0)") / F.col("senders").cast("decimal(20,0)"), 2)
+
+
+def finish_metrics(wide: DataFrame) -> DataFrame:
+    """The mart's six columns from :func:`aggregate_wide`, rounded half away from zero once."""
+    return wide.select(
+        midnight("day").alias("date_update"),
+        F.col("currency_code").alias("currency_from"),
+        F.round("total", 2).cast("decimal(16,2)").alias("amount_total"),
+        F.col("cnt").alias("cnt_transactions"),
+        _ratio().cast("decimal(16,2)").alias("avg_transactions_per_account"),
+        F.col("senders").alias("cnt_accounts_make_transactions"),
     )
-    return agg.select(
+
+
+def stored_metrics(wide: DataFrame) -> DataFrame:
+    """The mart in its stored types (int counts), plus ``day`` and ``fits``.
+
+    ``fits`` is false when a figure does not fit its stored type; such a row
+    must not be written. Values that do not fit become null here instead of
+    failing the job, so a caller can decide per day.
+    """
+    amount = F.round("total", 2).try_cast("decimal(16,2)")
+    cnt = F.col("cnt").try_cast("int")
+    ratio = _ratio().try_cast("decimal(16,2)")
+    senders = F.col("senders").try_cast("int")
+    fits = (amount.isNotNull() | F.col("total").isNull()) & cnt.isNotNull() & ratio.isNotNull() & senders.isNotNull()
+    return wide.select(
         midnight("day").alias("date_update"),
         F.col("currency_code").alias("currency_from"),
-        F.round("_total", 2).cast("decimal(16,2)").alias("amount_total"),
-        F.col("cnt_transactions"),
-        F.round(ratio, 2).cast("decimal(16,2)").alias("avg_transactions_per_account"),
-        F.col("cnt_accounts_make_transactions"),
+        amount.alias("amount_total"),
+        cnt.alias("cnt_transactions"),
+        ratio.alias("avg_transactions_per_account"),
+        senders.alias("cnt_accounts_make_transactions"),
+        F.col("day"),
+        fits.alias("fits"),
     )
 
 
+def aggregate_metrics(converted: DataFrame) -> DataFrame:
+    """Group converted rows by day and currency into the mart's six columns."""
+    return finish_metrics(aggregate_wide(converted))
+
+
+def converted_rows(
+    tx: DataFrame,
+    rates: DataFrame,
+    chargebacks: str = "keep",
+    first: str | dt.date | None = None,
+    last: str | dt.date | None = None,
+    target: int = REFERENCE_CURRENCY,
+) -> DataFrame:
+    """Distinct eligible rows with their rate and chargeback weight, ready to aggregate."""
+    rows = eligible_rows(tx, first, last)
+    rows = with_rate(rows, usd_rates(rates, target, first, last))
+    return _weighted(rows, tx, chargebacks)
+
+
 def global_metrics(
     tx: DataFrame,
     rates: DataFrame,
@@ -140,10 +190,7 @@ def global_metrics(
     Chargeback rows are looked up over the whole of ``tx`` even when a day
     range is given, since a chargeback may come long after its operation.
     """
-    rows = eligible_rows(tx, first, last)
-    rows = with_rate(rows, usd_rates(rates, target, first, last))
-    rows = _weighted(rows, tx, chargebacks)
-    return aggregate_metrics(rows)
+    return aggregate_metrics(converted_rows(tx, rates, chargebacks, first, last, target))
 
 
 def ordered(mart: DataFrame) -> DataFrame:
