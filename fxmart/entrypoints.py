@@ -22,6 +22,7 @@ from fxmart.operators.rates import usd_rates as choose_usd_rates
 from fxmart.plans import compaction, daily, ingest, mart
 from fxmart.plans.runs import RunFolder
 from fxmart.session import fresh_folder
+from fxmart.sources import csv_files, landed
 from fxmart.sources.parquet import read_table
 from fxmart.sources.warehouse import MART_TABLE, STAGED_RATES, STAGED_TRANSFERS, Warehouse
 from fxmart.specs import MART_COLUMNS, RATES, TRANSFER_COLUMNS, TRANSFERS
@@ -449,3 +450,50 @@ def restart_after_stop(spark: SparkSession, folder: str, day: dt.date | str = IN
         wh.overwrite_days(STAGED_TRANSFERS, merged.where(F.col("day") == F.lit(first_day)))
     attempt()
     return _mart(wh)
+
+
+# --- landed files and CSV hand-off ------------------------------------------
+
+
+def parse_landed_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Good lines of the landed transaction files, typed, with file and line number."""
+    return landed.good_rows(read_table(spark, folder, "landed_lines"), landed.TRANSFER_FILES)
+
+
+def parse_landed_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Good lines of the landed rate files, typed, with file and line number."""
+    return landed.good_rows(read_table(spark, folder, "landed_lines"), landed.RATE_FILES)
+
+
+def landed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed data lines of all landed files with their first failing reason."""
+    return landed.rejects(read_table(spark, folder, "landed_lines"))
+
+
+def load_landed_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after loading the landed transaction files."""
+    wh = new_warehouse(spark, folder, "staged_transfers")
+    ingest.load_landed(wh, read_table(spark, folder, "landed_lines"), ingest.TRANSFER_LOAD, "landed-transactions")
+    return _staging(wh)
+
+
+def load_landed_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rates after loading the landed rate files."""
+    wh = new_warehouse(spark, folder, "staged_rates")
+    ingest.load_landed(wh, read_table(spark, folder, "landed_lines"), ingest.RATE_LOAD, "landed-currencies")
+    return _staging_rates(wh)
+
+
+def export_day_csv(spark: SparkSession, folder: str, day: dt.date | str = EXPORT_DAY) -> DataFrame:
+    """One day of source transfers landed as CSV files, read back."""
+    root = fresh_folder(spark, "landing")
+    out = csv_files.write_day_csv(rows_of_day(spark, folder, day), root, "transactions", day)
+    return csv_files.read_day_csv(spark, out, TRANSFERS.schema)
+
+
+def export_rates_csv_day(spark: SparkSession, folder: str, day: dt.date | str = EXPORT_DAY) -> DataFrame:
+    """One day of source rates landed as CSV files, read back."""
+    root = fresh_folder(spark, "landing")
+    rows = _rates(spark, folder).where(day_range("date_update", day)).select(*RATES.columns)
+    out = csv_files.write_day_csv(rows, root, "currencies", day)
+    return csv_files.read_day_csv(spark, out, RATES.schema)
