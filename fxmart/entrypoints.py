@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date, day_range
-from fxmart.operators import metrics, quality, reports
+from fxmart.operators import approx, metrics, quality, reports
 from fxmart.operators.rates import usd_rates as choose_usd_rates
 from fxmart.plans import compaction, daily, ingest, mart
 from fxmart.plans.runs import RunFolder
@@ -497,3 +497,21 @@ def export_rates_csv_day(spark: SparkSession, folder: str, day: dt.date | str =
     rows = _rates(spark, folder).where(day_range("date_update", day)).select(*RATES.columns)
     out = csv_files.write_day_csv(rows, root, "currencies", day)
     return csv_files.read_day_csv(spark, out, RATES.schema)
+
+
+# --- approximate reports ----------------------------------------------------
+
+
+def approx_daily_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct senders per day and currency."""
+    return approx.approx_daily_senders(_tx(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate converted-amount quantiles per month and currency."""
+    return approx.approx_amount_quantiles(_tx(spark, folder), _rates(spark, folder))
+
+
+def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders with at least one percent of all eligible rows."""
+    return approx.heavy_senders(_tx(spark, folder))
