@@ -82,7 +82,7 @@ TRANSFER_LOAD = LoadKind("transfers", TRANSFERS, STAGED_TRANSFERS, QUARANTINE_TR
 RATE_LOAD = LoadKind("rates", RATES, STAGED_RATES, QUARANTINE_RATES, prepare_rates)
 
 
-def _days(df: DataFrame) -> list[dt.date]:
+def batch_days(df: DataFrame) -> list[dt.date]:
     """The distinct days of a batch; bounded by the batch's span of days."""
     return sorted(r["day"] for r in df.select("day").distinct().collect() if r["day"] is not None)
 
@@ -119,7 +119,7 @@ def stage_load(
     if not repeated_keys(kept, key).isEmpty():
         run.release()
         raise DuplicateKeyError(f"{load_name}: the prepared batch repeats a key")
-    current = wh.read(kind.table, _days(kept)).select(*spec.columns, "day")
+    current = wh.read(kind.table, batch_days(kept)).select(*spec.columns, "day")
     outcomes = {r["outcome"]: r["n"] for r in batch.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
     updated = kept.join(current.select(*key), key, "left_semi").count()
     counts = {
@@ -207,7 +207,7 @@ def append_batch(wh: Warehouse, kind: LoadKind, rows: DataFrame, load_name: str)
     run = RunFolder(wh.spark, wh.namespace, f"append-{load_name}")
     batch = run.write("batch", prepare_batch(kind, rows))
     kept = kept_rows(batch, spec)
-    current = wh.read(kind.table, _days(kept)).select(*key)
+    current = wh.read(kind.table, batch_days(kept)).select(*key)
     clashes = not repeated_keys(kept, key).isEmpty() or not kept.join(current, key, "left_semi").isEmpty()
     if clashes:
         run.release()
@@ -237,7 +237,7 @@ def load_by_accounts(wh: Warehouse, rows: DataFrame, load_name: str) -> dict:
             return {"left_out_rows": 0}
         batch = run.write("batch", prepare_batch(TRANSFER_LOAD, rows))
         unique, left_out = split_repeated_account_keys(kept_rows(batch, TRANSFERS))
-        days = _days(unique)
+        days = batch_days(unique)
         current = wh.read(STAGED_TRANSFERS, days).select(*TRANSFERS.columns)
         run.write("left_out", left_out)
         run.write("merged", upsert_by_accounts(current, unique).withColumn("day", day_of("transaction_dt")))

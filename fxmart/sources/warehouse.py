@@ -99,6 +99,7 @@ class Warehouse:
         self.namespace = namespace
         self.rows_per_file = rows_per_file
         self.partitions: dict[str, str | None] = {}
+        self.day_specs: dict[str, TableSpec] = dict(DAY_TABLES)
 
     # -- naming and registration ------------------------------------------
 
@@ -108,6 +109,14 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def register(self, table: str, schema: T.StructType, partition: str | None) -> None:
+        """Register ``table`` (creating its folder) with ``partition`` columns, e.g. ``"day"``."""
+        self._register(table, schema, partition)
+
+    def register_day_table(self, table: str, spec: TableSpec) -> None:
+        """Treat ``table`` as a day-partitioned table laid out by ``spec``."""
+        self.day_specs[table] = spec
+
     def _register(self, table: str, schema: T.StructType, partition: str | None) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
         fs.make_dirs(self.spark, self.path(table))
@@ -175,11 +184,13 @@ class Warehouse:
         return sized.repartition(F.col("day"), bucket).sortWithinPartitions("day", spec.time_col).drop("_files")
 
     def _insert(self, table: str, df: DataFrame, mode: str, static_day: dt.date | None = None) -> None:
+        """Insert ``df`` through the SQL of its own session (a stream's batches run in a clone)."""
+        session = df.sparkSession
         cols = self.columns(table)
         view = f"_fxmart_write_{self.namespace}_{table}"
         if static_day is not None:
             df.select(*[c for c in cols if c != "day"]).createOrReplaceTempView(view)
-            self.spark.sql(
+            statement = (
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (day = DATE'{static_day.isoformat()}') "
                 f"SELECT * FROM {view}"
             )
@@ -188,17 +199,23 @@ class Warehouse:
             df.select(*cols).createOrReplaceTempView(view)
             verb = "INSERT OVERWRITE TABLE" if mode == "overwrite" else "INSERT INTO"
             part = f"PARTITION ({partition})" if partition else ""
-            self.spark.sql(f"{verb} {self.name(table)} {part} SELECT * FROM {view}")
-        self.spark.catalog.dropTempView(view)
+            statement = f"{verb} {self.name(table)} {part} SELECT * FROM {view}"
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = session.conf.get(key, "static")
+        session.conf.set(key, "dynamic" if mode == "overwrite" and static_day is None else "static")
+        try:
+            session.sql(statement)
+        finally:
+            session.conf.set(key, before)
+            session.catalog.dropTempView(view)
 
     def overwrite_days(self, table: str, df: DataFrame) -> None:
         """Replace exactly the day partitions present in ``df`` (which carries ``day``)."""
-        spec = DAY_TABLES[table]
-        with_dynamic(self.spark, lambda: self._insert(table, self.clustered(df, spec), "overwrite"))
+        self._insert(table, self.clustered(df, self.day_specs[table]), "overwrite")
 
     def append_days(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to their day partitions."""
-        self._insert(table, self.clustered(df, DAY_TABLES[table]), "append")
+        self._insert(table, self.clustered(df, self.day_specs[table]), "append")
 
     def replace_day(self, table: str, day: dt.date, df: DataFrame) -> None:
         """Replace one day partition with ``df``'s rows; no rows leaves the day empty."""
@@ -213,11 +230,15 @@ class Warehouse:
 
     def overwrite_load(self, table: str, df: DataFrame) -> None:
         """Replace the quarantine partitions of the loads present in ``df``."""
-        with_dynamic(self.spark, lambda: self._insert(table, df, "overwrite"))
+        self.overwrite_partitions(table, df)
+
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``, whatever the table's partition columns."""
+        self._insert(table, df, "overwrite")
 
     def adopt(self, table: str, df: DataFrame) -> None:
         """Take over an existing table's rows as the starting contents of ``table``."""
-        spec = DAY_TABLES[table]
+        spec = self.day_specs[table]
         self.overwrite_days(table, df.select(*spec.columns).withColumn("day", day_of(spec.time_col)))
 
     def log_load(self, row: dict) -> None:
@@ -225,14 +246,3 @@ class Warehouse:
         values = {f.name: row.get(f.name) for f in LOAD_LOG_SCHEMA.fields}
         values["logged_at"] = values["logged_at"] or dt.datetime.now().replace(microsecond=0)
         self._insert(LOAD_LOG, self.spark.createDataFrame([values], LOAD_LOG_SCHEMA), "append")
-
-
-def with_dynamic(spark: SparkSession, action) -> None:
-    """Run ``action`` with dynamic partition overwrite, restoring the setting afterwards."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        action()
-    finally:
-        spark.conf.set(key, before)
