@@ -260,16 +260,20 @@ def load_by_accounts(wh: Warehouse, rows: DataFrame, load_name: str) -> dict:
 def load_landed(wh: Warehouse, lines: DataFrame, kind: LoadKind, load_name: str, run_id: str | None = None) -> dict:
     """Load the landed files of one table: parse, quarantine bad lines, upsert the good rows.
 
-    The good rows of all files form one batch (repeated lines count once) and
-    go through :func:`load_batch`; malformed lines are quarantined with file,
-    line number and reason under ``load_name``.
+    The lines are parsed once into the run folder. The good rows of all files
+    form one batch (repeated lines count once) and go through
+    :func:`load_batch`; malformed lines are quarantined with file, line
+    number and reason under ``load_name``.
     """
     layout = TRANSFER_FILES if kind is TRANSFER_LOAD else RATE_FILES
-    parsed = parse_lines(lines, layout)
+    run = RunFolder(wh.spark, wh.namespace, f"parsed-{run_id or load_name}")
+    parsed = run.load("parsed") if run.done("parsed") else run.write("parsed", parse_lines(lines, layout))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason", F.lit(load_name).alias("load_name")
     )
     wh.overwrite_load(QUARANTINE_LINES, bad)
     good = parsed.where(F.col("reason").isNull()).select(*kind.spec.columns)
     counts = load_batch(wh, kind, good, load_name, run_id=run_id)
-    return {**counts, "malformed_lines": bad.count()}
+    counts["malformed_lines"] = bad.count()
+    run.release()
+    return counts

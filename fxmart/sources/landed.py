@@ -110,6 +110,19 @@ def _decimal(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(DECIMAL) & (fitted == exact), fitted)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over all task slots when the input arrives in fewer splits.
+
+    Parsing costs far more than moving a raw line, and a few large landed
+    files can come as a handful of splits; input already split finer than the
+    session's parallelism is left as it is.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
     """Every data line of the layout's files, typed, with ``reason`` null for good lines.
 
@@ -117,7 +130,7 @@ def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
     stored) and ``reason``. Fields are taken by the positions the file's own
     header gives them; the headers are one row per file.
     """
-    files = lines.where(F.col("file_name").startswith(layout.prefix))
+    files = spread(lines.where(F.col("file_name").startswith(layout.prefix)))
     cleaned = files.withColumn("_clean", clean_line())
     headers = cleaned.where(F.col("line_no") == 1).select(
         "file_name", F.transform(split_fields(F.col("_clean")), lambda x: F.lower(x)).alias("_header")
@@ -127,7 +140,7 @@ def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), name)
-        return F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
+        return F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
 
     texts = {c: field(c) for c in layout.columns}
     typed: dict[str, Column] = {}
