@@ -515,3 +515,8 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Senders with at least one percent of all eligible rows."""
     return approx.heavy_senders(_tx(spark, folder))
+
+
+def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The series the mart dashboard charts, by panel, period and currency."""
+    return reports.dashboard_panels(read_table(spark, folder, "mart_metrics"))

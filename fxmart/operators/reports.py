@@ -375,3 +375,46 @@ def staging_source_reconcile(tx: DataFrame, staged: DataFrame) -> DataFrame:
         F.sum((both & ~same).cast("long")).alias("changed"),
         F.sum((both & same).cast("long")).alias("same"),
     )
+
+
+def dashboard_panels(mart: DataFrame) -> DataFrame:
+    """The series behind the mart dashboard, one row per panel, period and currency.
+
+    Built from the stored mart after putting its swapped columns right.
+    Daily panels: converted total, operations, senders, operations per sender
+    and the currency's share of the day's total. Monthly panels: converted
+    total and operations. Analysts filter on ``currency_from`` and the
+    period; ``grain`` says whether a row is a day or a month.
+    """
+    m = repair_mart_columns(mart).withColumn("period", F.to_date("date_update"))
+    day_total = F.sum("amount_total").over(Window.partitionBy("period"))
+    m = m.withColumn("_share", F.when(day_total != 0, F.col("amount_total") / day_total))
+    daily = m.select(
+        "period",
+        "currency_from",
+        F.stack(
+            F.lit(5),
+            F.lit("amount_total"), F.col("amount_total").cast("decimal(38,6)"),
+            F.lit("operations"), F.col("cnt_transactions").cast("decimal(38,6)"),
+            F.lit("senders"), F.col("cnt_accounts_make_transactions").cast("decimal(38,6)"),
+            F.lit("operations_per_sender"), F.col("avg_transactions_per_account").cast("decimal(38,6)"),
+            F.lit("share_of_day"), F.col("_share").cast("decimal(38,6)"),
+        ).alias("panel", "value"),
+    ).withColumn("grain", F.lit("day"))
+    monthly = (
+        m.groupBy(F.trunc("period", "month").alias("period"), "currency_from")
+        .agg(
+            F.sum("amount_total").cast("decimal(38,6)").alias("amount_total"),
+            F.sum("cnt_transactions").cast("decimal(38,6)").alias("operations"),
+        )
+        .select(
+            "period",
+            "currency_from",
+            F.stack(F.lit(2), F.lit("amount_total"), F.col("amount_total"), F.lit("operations"), F.col("operations")).alias(
+                "panel", "value"
+            ),
+        )
+        .withColumn("grain", F.lit("month"))
+    )
+    cols = ["panel", "grain", "period", "currency_from", "value"]
+    return daily.select(*cols).unionByName(monthly.select(*cols))

@@ -75,3 +75,25 @@ def test_exact_repeats_count_once_and_missing_rate_is_one(spark):
     row = ("r", 1, 2, 999, "x", "done", "sbp_incoming", 250, "2022-10-07 08:00:00")
     out = global_metrics(transfers(spark, [row, row]), rates(spark, GOLDEN_RATES)).collect()
     assert [(o.currency_from, str(o.amount_total), o.cnt_transactions) for o in out] == [(999, "250.00", 1)]
+
+
+def test_dashboard_panels_against_pandas(spark):
+    import os
+
+    from fxmart.operators.reports import dashboard_panels, repair_mart_columns
+    from fxmart.sources.parquet import read_table
+    from tests.conftest import data_root
+
+    mart = read_table(spark, os.path.join(data_root(), "sf0.001"), "mart_metrics")
+    panels = dashboard_panels(mart).toPandas()
+    fixed = repair_mart_columns(mart).toPandas()
+    daily = panels[panels.grain == "day"]
+    assert len(daily) == 5 * len(fixed)
+    ops = daily[daily.panel == "operations"].set_index(["period", "currency_from"]).value.astype(float)
+    fixed["period"] = fixed.date_update.dt.date
+    want = fixed.set_index(["period", "currency_from"]).cnt_transactions.astype(float)
+    assert ops.sort_index().tolist() == want.sort_index().tolist()
+    shares = daily[daily.panel == "share_of_day"].groupby("period").value.apply(lambda v: float(sum(x for x in v if x is not None)))
+    assert all(abs(s - 1.0) < 1e-4 for s in shares if s != 0)
+    monthly = panels[(panels.grain == "month") & (panels.panel == "operations")].value.astype(float).sum()
+    assert monthly == float(fixed.cnt_transactions.sum())
