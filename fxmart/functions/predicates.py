@@ -26,12 +26,15 @@ def is_counted_type(types: tuple[str, ...] = COUNTED_TYPES) -> Column:
 
 
 def is_eligible(types: tuple[str, ...] = COUNTED_TYPES) -> Column:
-    """A transfers row that counts toward the mart."""
-    return F.coalesce(
-        is_completed() & has_valid_accounts() & is_counted_type(types) & F.col("transaction_dt").isNotNull(),
-        F.lit(False),
-    )
+    """A transfers row that counts toward the mart.
+
+    Meant for filters, where null counts as false; kept a plain conjunction
+    of column comparisons so that Parquet receives every part as a pushed
+    filter.
+    """
+    return is_completed() & has_valid_accounts() & is_counted_type(types) & F.col("transaction_dt").isNotNull()
 
 
 def is_chargeback() -> Column:
-    return F.coalesce(F.col("status") == CHARGEBACK, F.lit(False))
+    """A chargeback row; for filters, like :func:`is_eligible`."""
+    return F.col("status") == CHARGEBACK

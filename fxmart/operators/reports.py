@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fxmart.functions.tiers import storage_tier, tier_grain
 from fxmart.functions.timefn import as_date, day_of
 from fxmart.operators.merge import KEPT, prepare_transfers
-from fxmart.operators.metrics import chargeback_rows, eligible_rows, global_metrics
+from fxmart.operators.metrics import by_operation, chargeback_rows, eligible_rows, global_metrics
 from fxmart.operators.rates import usd_rates, with_rate
 from fxmart.specs import CHARGEBACK, DONE, STATUS_ORDER, TRANSFER_COLUMNS
 
@@ -143,7 +143,7 @@ def status_rank() -> Column:
 
 def latest_status(tx: DataFrame) -> DataFrame:
     """Every operation's latest status step, and its number of distinct usable rows."""
-    rows = _usable(tx).select(*TRANSFER_COLUMNS).distinct()
+    rows = by_operation(_usable(tx).select(*TRANSFER_COLUMNS)).distinct()
     order = F.struct(F.col("transaction_dt"), status_rank(), F.col("status"))
     return rows.groupBy("operation_id").agg(
         F.max_by("status", order).alias("status"),
