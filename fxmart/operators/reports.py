@@ -165,12 +165,42 @@ def processing_time_by_day(tx: DataFrame) -> DataFrame:
     )
     timed = per_op.where(
         F.col("start").isNotNull() & F.col("finish").isNotNull() & (F.col("finish") >= F.col("start"))
-    ).withColumn("seconds", F.timestamp_diff("MICROSECOND", F.col("start"), F.col("finish")) / F.lit(1e6))
-    return timed.groupBy(day_of("finish").alias("day"), "currency_code").agg(
-        F.count(F.lit(1)).alias("n_operations"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").alias("median_seconds"),
-        F.max("seconds").alias("max_seconds"),
+    ).select(
+        day_of("finish").alias("day"),
+        "currency_code",
+        (F.timestamp_diff("MICROSECOND", F.col("start"), F.col("finish")) / F.lit(1e6)).alias("seconds"),
     )
+    keys = ["day", "currency_code"]
+    stats = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_operations"), F.max("seconds").alias("max_seconds"))
+    medians = lower_median(timed, keys, "seconds", F.floor("seconds"))
+    return _null_safe_join(stats, medians, keys, "left").select(
+        "day", "currency_code", "n_operations", "median_seconds", "max_seconds"
+    )
+
+
+def lower_median(values: DataFrame, keys: list[str], col: str, bucket: Column) -> DataFrame:
+    """Exact lower median of ``col`` per group, without gathering a group in one task.
+
+    The lower median is the value at rank ceil(n / 2). A first pass counts
+    values per group and ``bucket`` (an ordered coarsening of ``col``, such as
+    whole seconds) and finds the bucket holding that rank; a second pass ranks
+    only the values of that one bucket. Big groups are thus split by bucket,
+    and only small per-bucket counts are ever sorted together.
+    Output: ``keys`` and ``median_<col>``.
+    """
+    b = values.withColumn("_b", bucket)
+    counts = b.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.withColumn("_cum", F.sum("_n").over(upto)).withColumn(
+        "_want", F.ceil(F.sum("_n").over(group) / F.lit(2))
+    )
+    target = counts.where((F.col("_cum") >= F.col("_want")) & (F.col("_cum") - F.col("_n") < F.col("_want"))).select(
+        *keys, "_b", (F.col("_want") - (F.col("_cum") - F.col("_n"))).alias("_rank")
+    )
+    chosen = _null_safe_join(b.select(*keys, "_b", col), target, [*keys, "_b"], "inner")
+    ranked = chosen.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(col)))
+    return ranked.where(F.col("_rn") == F.col("_rank")).select(*keys, F.col(col).alias(f"median_{col}"))
 
 
 def blocked_operations_daily(tx: DataFrame) -> DataFrame:

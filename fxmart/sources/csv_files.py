@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.functions.timefn import as_date
@@ -52,3 +53,27 @@ def read_day_csv(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         .option("mode", "FAILFAST")
         .csv(folder)
     )
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_day_csv_checked(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Read a day folder, splitting rows that parse from lines that do not.
+
+    Returns ``(rows, rejects)``: the typed rows, and the malformed lines with
+    their raw text in ``_corrupt_record`` (a field that does not fit its type,
+    or a wrong number of fields).
+    """
+    checked = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    df = (
+        spark.read.schema(checked)
+        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("enforceSchema", "false")
+        .csv(folder)
+    )
+    rows = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    rejects = df.where(F.col(CORRUPT).isNotNull())
+    return rows, rejects

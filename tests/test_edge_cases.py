@@ -294,3 +294,26 @@ def test_restart_after_partial_publish(spark):
     assert sorted(map(tuple, clean.read(STAGED_TRANSFERS).collect())) == sorted(
         map(tuple, stopped.read(STAGED_TRANSFERS).collect())
     )
+
+
+def test_csv_checked_read_splits_rejects(spark):
+    import os
+
+    from fxmart.sources import csv_files
+    from fxmart.specs import TRANSFERS_SCHEMA
+
+    folder = fresh_folder(spark, "csv-rejects")
+    os.makedirs(folder, exist_ok=True)
+    header = ",".join(TRANSFER_COLUMNS)
+    # Made-up lines: one good, one with a non-numeric amount, one with an extra field.
+    lines = [
+        header,
+        "a,1,2,430,x,done,sbp_incoming,5,2022-10-01 10:00:00.000000",
+        "b,1,2,430,x,done,sbp_incoming,12a,2022-10-01 10:00:00.000000",
+        "c,1,2,430,x,done,sbp_incoming,5,2022-10-01 10:00:00.000000,EXTRA",
+    ]
+    with open(os.path.join(folder, "part-0000.csv"), "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    rows, rejects = csv_files.read_day_csv_checked(spark, folder, TRANSFERS_SCHEMA)
+    assert [r.operation_id for r in rows.collect()] == ["a"]
+    assert sorted(r[csv_files.CORRUPT].split(",")[0] for r in rejects.collect()) == ["b", "c"]
