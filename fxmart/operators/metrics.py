@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fxmart.functions.predicates import is_chargeback, is_eligible
 from fxmart.functions.timefn import day_of, day_range, midnight
 from fxmart.operators.rates import usd_rates, with_rate
-from fxmart.specs import COUNTED_TYPES, REFERENCE_CURRENCY, TRANSFER_COLUMNS
+from fxmart.specs import COUNTED_TYPES, REPORTING_CURRENCY, TRANSFER_COLUMNS
 
 CHARGEBACK_MODES = ("keep", "fanout", "exclude")
 
@@ -79,7 +79,7 @@ def chargeback_operations(tx: DataFrame) -> DataFrame:
 def fx_convert(
     tx: DataFrame,
     rates: DataFrame,
-    target: int = REFERENCE_CURRENCY,
+    target: int = REPORTING_CURRENCY,
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
 ) -> DataFrame:
@@ -194,7 +194,7 @@ def converted_rows(
     chargebacks: str = "keep",
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
-    target: int = REFERENCE_CURRENCY,
+    target: int = REPORTING_CURRENCY,
 ) -> DataFrame:
     """Distinct eligible rows with their rate and chargeback weight, ready to aggregate."""
     rows = eligible_rows(tx, first, last)
@@ -208,7 +208,7 @@ def global_metrics(
     chargebacks: str = "keep",
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
-    target: int = REFERENCE_CURRENCY,
+    target: int = REPORTING_CURRENCY,
 ) -> DataFrame:
     """The daily per-currency mart, over all days or the days ``first..last``.
 

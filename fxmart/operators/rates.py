@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import day_of, day_range
 from fxmart.operators.joins import join_dimension
-from fxmart.specs import REFERENCE_CURRENCY
+from fxmart.specs import REPORTING_CURRENCY
 
 
 def one() -> Column:
@@ -19,7 +19,7 @@ def one() -> Column:
 
 def usd_rates(
     rates: DataFrame,
-    target: int = REFERENCE_CURRENCY,
+    target: int = REPORTING_CURRENCY,
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 # Currency code that plays the reporting currency (stands in for USD).
-REFERENCE_CURRENCY = 420
+REPORTING_CURRENCY = 420
 
 # Transaction types that count toward the daily mart.
 COUNTED_TYPES = (
@@ -147,6 +147,6 @@ MART = TableSpec(
     spread_by=("date_update", "currency_from"),
 )
 
-# The merge key the original loader used for transfers: it leaves out status
+# The older account-based merge key for transfers: it leaves out status
 # and includes both accounts.
 TRANSFER_ACCOUNT_KEY = ("operation_id", "account_number_from", "account_number_to", "transaction_dt")
