@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxmart.operators.metrics import by_operation
 from fxmart.operators.quality import conform, first_reason, rate_checks
 from fxmart.specs import RATE_COLUMNS, RATES, TRANSFER_ACCOUNT_KEY, TRANSFER_COLUMNS, TRANSFERS, TableSpec
 
@@ -105,7 +106,9 @@ def prepare_transfers(
     ``reason``.
     """
     checks = transfer_batch_checks() if checks is None else checks
-    distinct = rows.select(*TRANSFER_COLUMNS).distinct()
+    # Every key below starts with the operation, so one hash by operation serves
+    # the de-duplication and both windows.
+    distinct = by_operation(rows.select(*TRANSFER_COLUMNS)).distinct()
     distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
     typed = conform(distinct, TRANSFERS, keep_source_time=True, carry=("load_day",))
     labelled = _label(typed, TRANSFERS, checks, None)
