@@ -130,20 +130,33 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     def init_tables(self, reset: bool = False) -> None:
-        """Register every table; with ``reset`` drop the catalog entries first.
+        """Register every table; with ``reset`` also empty them.
 
-        Dropping an external table leaves its files; a reset is meant for a
-        fresh root folder.
+        Emptying goes through Spark's own overwrite of each whole table, so
+        existing rows are gone while the tables stay registered.
         """
-        if reset:
-            for table in [*DAY_TABLES, *QUARANTINE_SCHEMAS, LOAD_LOG]:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         for table, spec in DAY_TABLES.items():
             schema = T.StructType(spec.schema.fields + [T.StructField("day", T.DateType())])
             self._register(table, schema, "day")
         for table, schema in QUARANTINE_SCHEMAS.items():
             self._register(table, schema, "load_name")
         self._register(LOAD_LOG, LOAD_LOG_SCHEMA, None)
+        if reset:
+            for table in [*DAY_TABLES, *QUARANTINE_SCHEMAS, LOAD_LOG]:
+                self._empty(table)
+
+    def _empty(self, table: str) -> None:
+        """Overwrite the whole table with no rows (a static overwrite of every partition)."""
+        view = f"_fxmart_empty_{self.namespace}_{table}"
+        self.spark.createDataFrame([], self.spark.table(self.name(table)).schema).createOrReplaceTempView(view)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, "static")
+        self.spark.conf.set(key, "static")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {view}")
+        finally:
+            self.spark.conf.set(key, before)
+            self.spark.catalog.dropTempView(view)
 
     def columns(self, table: str) -> list[str]:
         return self.spark.table(self.name(table)).columns

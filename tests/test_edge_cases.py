@@ -317,3 +317,12 @@ def test_csv_checked_read_splits_rejects(spark):
     rows, rejects = csv_files.read_day_csv_checked(spark, folder, TRANSFERS_SCHEMA)
     assert [r.operation_id for r in rows.collect()] == ["a"]
     assert sorted(r[csv_files.CORRUPT].split(",")[0] for r in rejects.collect()) == ["b", "c"]
+
+
+def test_reset_empties_tables(spark):
+    wh = new_wh(spark)
+    wh.adopt(STAGED_TRANSFERS, transfers(spark, [tx_row("a"), tx_row("b", when="2022-10-02 10:00:00")]))
+    wh.init_tables()
+    assert wh.count(STAGED_TRANSFERS) == 2
+    wh.init_tables(reset=True)
+    assert wh.count(STAGED_TRANSFERS) == 0
