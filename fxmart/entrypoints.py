@@ -520,3 +520,13 @@ def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The series the mart dashboard charts, by panel, period and currency."""
     return reports.dashboard_panels(read_table(spark, folder, "mart_metrics"))
+
+
+def rate_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day moves of each currency's rate into the reporting currency."""
+    return reports.rate_moves(_rates(spark, folder))
+
+
+def sender_concentration_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's converted volume held by its largest sender, per currency."""
+    return reports.sender_concentration_daily(_tx(spark, folder), _rates(spark, folder))

@@ -448,3 +448,61 @@ def dashboard_panels(mart: DataFrame) -> DataFrame:
     )
     cols = ["panel", "grain", "period", "currency_from", "value"]
     return daily.select(*cols).unionByName(monthly.select(*cols))
+
+
+def rate_moves(rates: DataFrame) -> DataFrame:
+    """Day-over-day moves of each currency's rate into the reporting currency.
+
+    For every day with a chosen rate (as in :func:`fxmart.operators.rates.usd_rates`):
+    the previous day with a rate, that rate, the change and the relative
+    change, so that implausible quotes stand out before they reach the mart.
+    The window runs per currency over its quoted days only.
+    """
+    chosen = usd_rates(rates).select("day", "currency_code", "rate")
+    w = Window.partitionBy("currency_code").orderBy("day")
+    prev_day = F.lag("day").over(w)
+    prev_rate = F.lag("rate").over(w)
+    moved = chosen.withColumn("prev_day", prev_day).withColumn("prev_rate", prev_rate)
+    change = (F.col("rate") - F.col("prev_rate")).cast("decimal(6,3)")
+    return moved.select(
+        "day",
+        "currency_code",
+        "rate",
+        "prev_day",
+        "prev_rate",
+        change.alias("change"),
+        F.when(F.col("prev_rate") != 0, change.cast("double") / F.col("prev_rate").cast("double")).alias("relative_change"),
+    )
+
+
+def sender_concentration_daily(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per day and currency, how much of the converted volume the largest sender holds.
+
+    Volume is gross: the absolute converted amounts of distinct eligible rows.
+    Per-sender sums combine map-side, so a hot sender costs no more than any
+    other. Output: day, currency_code, n_senders, top_sender (ties: the
+    smaller account), top_volume, total_volume and top_share (null when the
+    total is zero or unknown).
+    """
+    rows = with_rate(eligible_rows(tx), usd_rates(rates))
+    per_sender = rows.groupBy("day", "currency_code", "account_number_from").agg(
+        F.sum(F.abs(F.col("amount") * F.col("rate"))).alias("volume")
+    )
+    order = F.struct(F.coalesce(F.col("volume"), F.lit(0)), -F.col("account_number_from"))
+    per_group = per_sender.groupBy("day", "currency_code").agg(
+        F.count(F.lit(1)).alias("n_senders"),
+        F.max_by("account_number_from", order).alias("top_sender"),
+        F.max_by("volume", order).alias("top_volume"),
+        F.sum("volume").alias("total_volume"),
+    )
+    return per_group.select(
+        "day",
+        "currency_code",
+        "n_senders",
+        "top_sender",
+        F.col("top_volume").cast("decimal(38,3)").alias("top_volume"),
+        F.col("total_volume").cast("decimal(38,3)").alias("total_volume"),
+        F.when(F.col("total_volume") != 0, F.col("top_volume").cast("double") / F.col("total_volume").cast("double")).alias(
+            "top_share"
+        ),
+    )
