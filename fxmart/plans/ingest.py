@@ -20,10 +20,12 @@ same run id (see :mod:`fxmart.plans.runs`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date, day_of, day_range
@@ -114,17 +116,24 @@ def stage_load(
         return run
     if rows.isEmpty():
         return None
-    batch = run.write("batch", prepare_batch(kind, rows, per_day))
+    seen = Observation(f"source-{uuid.uuid4().hex}")
+    observed = rows.observe(seen, F.count(F.lit(1)).alias("source_rows"))
+    batch = run.write("batch", prepare_batch(kind, observed, per_day))
     kept = kept_rows(batch, spec)
     if not repeated_keys(kept, key).isEmpty():
         run.release()
         raise DuplicateKeyError(f"{load_name}: the prepared batch repeats a key")
-    current = wh.read(kind.table, batch_days(kept)).select(*spec.columns, "day")
-    outcomes = {r["outcome"]: r["n"] for r in batch.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # One small aggregate gives both the outcome counts and the days the batch touches.
+    tally = batch.groupBy("outcome", "day").agg(F.count(F.lit(1)).alias("n")).collect()
+    outcomes = Counter()
+    for r in tally:
+        outcomes[r["outcome"]] += r["n"]
+    days = sorted({r["day"] for r in tally if r["outcome"] == KEPT and r["day"] is not None})
+    current = wh.read(kind.table, days).select(*spec.columns, "day")
     updated = kept.join(current.select(*key), key, "left_semi").count()
     counts = {
         "rows_before": wh.count(kind.table),
-        "source_rows": rows.count(),
+        "source_rows": seen.get["source_rows"],
         "distinct_rows": sum(outcomes.values()),
         "rejected_rows": outcomes.get(REJECTED, 0),
         "superseded_rows": outcomes.get(SUPERSEDED, 0),
