@@ -22,10 +22,11 @@ quarantine and the load counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxmart.operators.metrics import by_operation
 from fxmart.operators.quality import conform, first_reason, rate_checks
 from fxmart.specs import RATE_COLUMNS, RATES, TRANSFER_ACCOUNT_KEY, TRANSFER_COLUMNS, TRANSFERS, TableSpec
 
@@ -55,42 +56,65 @@ def rate_batch_checks() -> list[tuple[str, Column]]:
     return [*rate_checks(), ("null_time", F.col("date_update").isNull())]
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join per-key figures onto rows; null key parts match each other.
+
+    The per-key side has one row per key, so a key that holds a large share of
+    the rows is a skewed partition of an ordinary sort-merge join, which
+    adaptive execution splits, rather than one task holding a whole group.
+    """
+    right = per_key.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in per_key.columns if c not in keys])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(right[f"_key_{k}"]) for k in keys])
+    return rows.join(right, same, "left").drop(*[f"_key_{k}" for k in keys])
+
+
 def _label(typed: DataFrame, spec: TableSpec, checks: list[tuple[str, Column]], rate_col: str | None) -> DataFrame:
-    """Outcome of every typed row: rejected, superseded or kept (see module notes)."""
+    """Outcome of every typed row: rejected, superseded or kept (see module notes).
+
+    Per key (and load day) the figures come from aggregates, which Spark
+    combines map-side, and are joined back onto the rows.
+    """
     typed = typed.withColumn("reason", first_reason(checks))
-    valid = F.col("reason").isNull()
-    per_load = Window.partitionBy("load_day", *spec.key)
-    latest = F.max(F.when(valid, F.col("source_time"))).over(per_load)
-    typed = typed.withColumn("_latest", latest)
-    at_latest = valid & (F.col("source_time") == F.col("_latest"))
+    keys = ["load_day", *spec.key]
+    valid = typed.where(F.col("reason").isNull())
     if rate_col is None:
-        # Distinct rows at the same latest time disagree somewhere: a conflict.
-        conflict = F.sum(at_latest.cast("int")).over(per_load) > 1
+        # Rows per key and original time, then the latest time and how many distinct rows share it.
+        per_time = valid.groupBy(*keys, "source_time").agg(F.count(F.lit(1)).alias("_n"))
+        per_key = per_time.groupBy(*keys).agg(
+            F.max("source_time").alias("_latest"), F.max_by("_n", "source_time").alias("_n_latest")
+        )
+        conflict = F.col("_n_latest") > 1
     else:
         # Rate rows conflict only when they quote different rates.
-        quoted = F.when(valid, F.col(rate_col))
-        conflict = F.min(quoted).over(per_load) != F.max(quoted).over(per_load)
-    typed = typed.withColumn("_conflict", F.coalesce(conflict, F.lit(False)))
+        per_key = valid.groupBy(*keys).agg(
+            F.max("source_time").alias("_latest"), F.min(rate_col).alias("_lo"), F.max(rate_col).alias("_hi")
+        )
+        conflict = F.col("_lo") != F.col("_hi")
+    tagged = attach(typed, per_key, keys)
+    is_valid = F.col("reason").isNull()
+    is_conflict = is_valid & F.coalesce(conflict, F.lit(False))
     outcome = (
-        F.when(~valid, F.lit(REJECTED))
-        .when(F.col("_conflict"), F.lit(REJECTED))
+        F.when(~is_valid, F.lit(REJECTED))
+        .when(is_conflict, F.lit(REJECTED))
         .when(F.col("source_time") < F.col("_latest"), F.lit(SUPERSEDED))
         .otherwise(F.lit(KEPT))
     )
-    reason = F.when(~valid, F.col("reason")).when(F.col("_conflict"), F.lit(CONFLICT))
-    return typed.withColumn("outcome", outcome).withColumn("reason", reason).drop("_latest", "_conflict")
+    reason = F.when(~is_valid, F.col("reason")).when(is_conflict, F.lit(CONFLICT))
+    helper = [c for c in per_key.columns if c not in keys]
+    return tagged.withColumn("outcome", outcome).withColumn("reason", reason).drop(*helper)
 
 
 def _latest_load_wins(labelled: DataFrame, spec: TableSpec) -> DataFrame:
     """Across load days, only the latest load day's kept row keeps the key."""
-    per_key = Window.partitionBy(*spec.key)
-    last_load = F.max(F.when(F.col("outcome") == KEPT, F.col("load_day"))).over(per_key)
-    return labelled.withColumn(
-        "outcome",
-        F.when((F.col("outcome") == KEPT) & (F.col("load_day") < last_load), F.lit(SUPERSEDED)).otherwise(
-            F.col("outcome")
-        ),
+    keys = list(spec.key)
+    last = (
+        labelled.where(F.col("outcome") == KEPT).groupBy(*keys).agg(F.max("load_day").alias("_last_load"))
     )
+    tagged = attach(labelled, last, keys)
+    superseded = (F.col("outcome") == KEPT) & (F.col("load_day") < F.col("_last_load"))
+    return tagged.withColumn(
+        "outcome", F.when(superseded, F.lit(SUPERSEDED)).otherwise(F.col("outcome"))
+    ).drop("_last_load")
 
 
 def prepare_transfers(
@@ -106,9 +130,7 @@ def prepare_transfers(
     ``reason``.
     """
     checks = transfer_batch_checks() if checks is None else checks
-    # Every key below starts with the operation, so one hash by operation serves
-    # the de-duplication and both windows.
-    distinct = by_operation(rows.select(*TRANSFER_COLUMNS)).distinct()
+    distinct = rows.select(*TRANSFER_COLUMNS).distinct()
     distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
     typed = conform(distinct, TRANSFERS, keep_source_time=True, carry=("load_day",))
     labelled = _label(typed, TRANSFERS, checks, None)
@@ -155,7 +177,8 @@ def repeated_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> DataFra
 def split_repeated_account_keys(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows with a unique account-merge key and rows left out."""
     key = list(TRANSFER_ACCOUNT_KEY)
-    counted = batch.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    counts = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    counted = attach(batch, counts, key)
     return counted.where(F.col("_n") == 1).drop("_n"), counted.where(F.col("_n") > 1).drop("_n")
 
 

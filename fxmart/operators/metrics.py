@@ -42,29 +42,19 @@ def eligible_rows(
 ) -> DataFrame:
     """Distinct transfers rows that count toward the mart, plus their ``day``.
 
-    The filter runs before the one shuffle (by operation), so only eligible
-    rows move; a day range is a plain comparison that reaches the scan.
+    The filter runs before the de-duplication shuffle, so only eligible rows
+    move, and repeated copies collapse map-side before it; a day range is a
+    plain comparison that reaches the scan.
     """
     rows = tx.select(*TRANSFER_COLUMNS).where(is_eligible(types))
     if first is not None:
         rows = rows.where(day_range("transaction_dt", first, last))
-    return by_operation(rows).distinct().withColumn("day", day_of("transaction_dt"))
-
-
-def by_operation(rows: DataFrame) -> DataFrame:
-    """Hash rows by ``operation_id`` once.
-
-    Every later step keyed by the operation (de-duplicating whole rows, sums
-    per operation, chargeback lookups) then finds its rows already together
-    and needs no further shuffle. No operation holds more than a handful of
-    status rows, so the partitions stay even however skewed accounts are.
-    """
-    return rows.repartition("operation_id")
+    return rows.distinct().withColumn("day", day_of("transaction_dt"))
 
 
 def chargeback_rows(tx: DataFrame) -> DataFrame:
     """Distinct transfers rows with status exactly ``chargeback``, any day."""
-    return by_operation(tx.select(*TRANSFER_COLUMNS).where(is_chargeback())).distinct()
+    return tx.select(*TRANSFER_COLUMNS).where(is_chargeback()).distinct()
 
 
 def chargeback_operations(tx: DataFrame) -> DataFrame:
@@ -116,30 +106,17 @@ def _weighted(rows: DataFrame, tx: DataFrame, chargebacks: str) -> DataFrame:
 def aggregate_wide(converted: DataFrame) -> DataFrame:
     """Group converted rows by day and currency, keeping exact, unrounded figures.
 
-    Expects distinct rows hashed by operation (see :func:`eligible_rows`) with
-    ``day``, ``currency_code``, ``operation_id``, ``account_number_from``,
-    ``amount``, ``rate`` and ``weight``. Output: ``day``, ``currency_code``,
-    ``total`` (exact decimal sum), ``cnt`` and ``senders``.
-
-    Rows are first combined per operation where they already sit: the
-    operation's converted sum and its set of senders (one, rarely two). Each
-    operation then yields one row per sender, the first carrying its sum, and
-    a single aggregation gives the total, the operations and the distinct
-    senders. The input is scanned and shuffled once; after that only
-    per-operation rows move, combined map-side by day, currency and sender.
+    Expects distinct rows with ``day``, ``currency_code``, ``operation_id``,
+    ``account_number_from``, ``amount``, ``rate`` and ``weight``. Output:
+    ``day``, ``currency_code``, ``total`` (exact decimal sum), ``cnt`` and
+    ``senders``. Every figure is combined map-side before it moves: the sum
+    directly, each distinct count first per (day, currency, value), so a hot
+    sender or operation never gathers in one task.
     """
-    per_op = converted.groupBy("day", "currency_code", "operation_id").agg(
-        F.sum((F.col("amount") * F.col("weight")) * F.col("rate")).alias("_op_total"),
-        F.collect_set("account_number_from").alias("_senders"),
-    )
-    flat = per_op.select(
-        "day", "currency_code", "_op_total", F.posexplode_outer("_senders").alias("_pos", "_sender")
-    )
-    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
-    return flat.groupBy("day", "currency_code").agg(
-        F.sum(F.when(first, F.col("_op_total"))).alias("total"),
-        F.count(F.when(first, F.lit(1))).alias("cnt"),
-        F.count_distinct("_sender").alias("senders"),
+    return converted.groupBy("day", "currency_code").agg(
+        F.sum((F.col("amount") * F.col("weight")) * F.col("rate")).alias("total"),
+        F.count_distinct("operation_id").alias("cnt"),
+        F.count_distinct("account_number_from").alias("senders"),
     )
 
 

@@ -100,7 +100,7 @@ def constraint_violations_rates(rates: DataFrame) -> DataFrame:
 
 def key_violations_transfers(tx: DataFrame) -> DataFrame:
     """Primary-key values with a null part or held by several distinct rows, after rounding."""
-    rows = tx.select(*TRANSFER_COLUMNS).repartition("operation_id").distinct()
+    rows = tx.select(*TRANSFER_COLUMNS).distinct()
     rows = rows.withColumn("transaction_dt", round_to_second("transaction_dt"))
     key = list(TRANSFERS.key)
     null_part = F.col("operation_id").isNull() | F.col("transaction_dt").isNull() | F.col("status").isNull()
@@ -171,7 +171,7 @@ def rounding_report(tx: DataFrame) -> DataFrame:
 
 def merge_key_collisions(tx: DataFrame) -> DataFrame:
     """Keys of the account-based merge held by several distinct rows, after rounding."""
-    rows = tx.select(*TRANSFER_COLUMNS).repartition("operation_id").distinct()
+    rows = tx.select(*TRANSFER_COLUMNS).distinct()
     rows = rows.withColumn("transaction_dt", round_to_second("transaction_dt"))
     key = list(TRANSFER_ACCOUNT_KEY)
     rows = rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))

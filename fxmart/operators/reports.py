@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fxmart.functions.tiers import storage_tier, tier_grain
 from fxmart.functions.timefn import as_date, day_of
 from fxmart.operators.merge import KEPT, prepare_transfers
-from fxmart.operators.metrics import by_operation, chargeback_rows, eligible_rows, global_metrics
+from fxmart.operators.metrics import chargeback_rows, eligible_rows, global_metrics
 from fxmart.operators.rates import usd_rates, with_rate
 from fxmart.specs import CHARGEBACK, DONE, STATUS_ORDER, TRANSFER_COLUMNS
 
@@ -143,7 +143,7 @@ def status_rank() -> Column:
 
 def latest_status(tx: DataFrame) -> DataFrame:
     """Every operation's latest status step, and its number of distinct usable rows."""
-    rows = by_operation(_usable(tx).select(*TRANSFER_COLUMNS)).distinct()
+    rows = _usable(tx).select(*TRANSFER_COLUMNS).distinct()
     order = F.struct(F.col("transaction_dt"), status_rank(), F.col("status"))
     return rows.groupBy("operation_id").agg(
         F.max_by("status", order).alias("status"),
@@ -183,9 +183,10 @@ def lower_median(values: DataFrame, keys: list[str], col: str, bucket: Column) -
 
     The lower median is the value at rank ceil(n / 2). A first pass counts
     values per group and ``bucket`` (an ordered coarsening of ``col``, such as
-    whole seconds) and finds the bucket holding that rank; a second pass ranks
-    only the values of that one bucket. Big groups are thus split by bucket,
-    and only small per-bucket counts are ever sorted together.
+    whole seconds) and finds the bucket holding that rank; a second pass
+    counts the distinct values of that one bucket and finds the value at the
+    remaining rank. Every pass is an aggregate combined map-side, and only
+    per-bucket or per-value counts are ever ordered together.
     Output: ``keys`` and ``median_<col>``.
     """
     b = values.withColumn("_b", bucket)
@@ -199,8 +200,13 @@ def lower_median(values: DataFrame, keys: list[str], col: str, bucket: Column) -
         *keys, "_b", (F.col("_want") - (F.col("_cum") - F.col("_n"))).alias("_rank")
     )
     chosen = _null_safe_join(b.select(*keys, "_b", col), target, [*keys, "_b"], "inner")
-    ranked = chosen.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(col)))
-    return ranked.where(F.col("_rn") == F.col("_rank")).select(*keys, F.col(col).alias(f"median_{col}"))
+    # Inside the chosen bucket, rank distinct values with their counts: at most as
+    # many rows per group as the bucket has distinct values, however many rows share them.
+    values_in = chosen.groupBy(*keys, "_rank", col).agg(F.count(F.lit(1)).alias("_m"))
+    upto_value = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values_in = values_in.withColumn("_cum", F.sum("_m").over(upto_value))
+    hit = (F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_m") < F.col("_rank"))
+    return values_in.where(hit).select(*keys, F.col(col).alias(f"median_{col}"))
 
 
 def blocked_operations_daily(tx: DataFrame) -> DataFrame:
