@@ -13,8 +13,8 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxmart.functions.timefn import as_date, day_range
 from fxmart.operators import approx, metrics, quality, reports
@@ -29,8 +29,19 @@ from fxmart.specs import MART_COLUMNS, RATES, TRANSFER_COLUMNS, TRANSFERS
 
 LOAD_AUDIT_SCHEMA = T.StructType([T.StructField(f, T.LongType()) for f in ingest.COUNT_FIELDS])
 
+# Default parameters of the named jobs: the days and ranges they run for unless told otherwise.
 SINGLE_DAY = dt.date(2024, 1, 15)
 EXTRACT_DAY = dt.date(2024, 2, 29)
+INGEST_DAY = dt.date(2023, 7, 20)
+RATES_DAY = dt.date(2023, 12, 20)
+RUN_DATE = dt.date(2023, 7, 21)
+EXPORT_DAY = dt.date(2024, 3, 15)
+EMPTY_DAY = dt.date(2022, 9, 30)
+CLEAR_DAY = dt.date(2023, 5, 1)
+TIER_AS_OF = dt.date(2024, 9, 30)
+MONTH_FIRST, MONTH_LAST = dt.date(2023, 7, 1), dt.date(2023, 7, 31)
+RATES_MONTH_FIRST, RATES_MONTH_LAST = dt.date(2023, 12, 1), dt.date(2023, 12, 31)
+SPAN_FIRST, SPAN_LAST = dt.date(2022, 10, 1), dt.date(2024, 9, 30)
 
 
 def _tx(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +113,6 @@ def rows_of_day(spark: SparkSession, folder: str, day: dt.date | str = EXTRACT_D
 
 # --- conforming and checks --------------------------------------------------
 
-TIER_AS_OF = dt.date(2024, 9, 30)
-
-
 def conform_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Source transfers typed as in staging, times rounded to whole seconds."""
     return quality.conform_transfers(_tx(spark, folder))
@@ -256,17 +264,6 @@ def staging_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- jobs that write -------------------------------------------------------
 
-INGEST_DAY = dt.date(2023, 7, 20)
-RATES_DAY = dt.date(2023, 12, 20)
-RUN_DATE = dt.date(2023, 7, 21)
-EXPORT_DAY = dt.date(2024, 3, 15)
-EMPTY_DAY = dt.date(2022, 9, 30)
-CLEAR_DAY = dt.date(2023, 5, 1)
-MONTH_FIRST, MONTH_LAST = dt.date(2023, 7, 1), dt.date(2023, 7, 31)
-RATES_MONTH_FIRST, RATES_MONTH_LAST = dt.date(2023, 12, 1), dt.date(2023, 12, 31)
-SPAN_FIRST, SPAN_LAST = dt.date(2022, 10, 1), dt.date(2024, 9, 30)
-
-
 def new_warehouse(spark: SparkSession, folder: str, *adopt: str) -> Warehouse:
     """A fresh warehouse under the scratch folder, starting from the named existing tables.
 

@@ -40,3 +40,26 @@ def test_rates_are_broadcast_and_no_python_runs(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_batch_preparation_has_no_key_window(spark):
+    from fxmart.operators.merge import prepare_transfers
+
+    tx, _ = _tables(spark)
+    plan = _plan(prepare_transfers(tx))
+    assert "Window" not in plan
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_mart_combines_before_every_shuffle(spark):
+    tx, rates = _tables(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(global_metrics(tx, rates))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = [line.strip() for line in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
