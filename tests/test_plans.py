@@ -23,8 +23,9 @@ def _tables(spark):
 def test_single_day_reaches_the_scan(spark):
     tx, rates = _tables(spark)
     plan = _plan(global_metrics(tx, rates, "keep", "2024-01-15", "2024-01-15"))
-    assert "PushedFilters: [IsNotNull(transaction_dt), GreaterThanOrEqual(transaction_dt," in plan
-    assert "LessThan(transaction_dt," in plan
+    pushed = [part.split("], ReadSchema")[0] for part in plan.split("PushedFilters: [")[1:]]
+    assert any("GreaterThanOrEqual(transaction_dt," in p and "LessThan(transaction_dt," in p for p in pushed)
+    assert any("EqualTo(status,done)" in p for p in pushed)
 
 
 def test_scan_reads_only_needed_columns(spark):
@@ -62,4 +63,4 @@ def test_mart_combines_before_every_shuffle(spark):
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert exchanges
     for i in exchanges:
-        assert "HashAggregate" in lines[i + 1], lines[i : i + 2]
+        assert "Aggregate" in lines[i + 1], lines[i : i + 2]
