@@ -74,12 +74,11 @@ def refresh_days(
     ok = rows.where(~F.col("day").isin(failed)) if failed else rows
     good = ok.where(_writable())
     written = sorted(r["day"] for r in good.select("day").distinct().collect())
-    if first == last and not failed:
-        wh.replace_day(MART_TABLE, first, good.select(*MART_COLUMNS))
-    else:
-        wh.overwrite_days(MART_TABLE, good.select(*MART_COLUMNS, "day"))
-        emptied = sorted(set(days_between(first, last)) - set(written) - set(failed))
-        wh.clear_days(MART_TABLE, emptied)
+    # Days with rows are swapped in when the write commits; days left without
+    # rows are emptied afterwards.
+    wh.overwrite_days(MART_TABLE, good.select(*MART_COLUMNS, "day"))
+    emptied = sorted(set(days_between(first, last)) - set(written) - set(failed))
+    wh.clear_days(MART_TABLE, emptied)
     bad = ok.where(~_writable()).select(
         *MART_COLUMNS,
         F.when(F.col("currency_from").isNull(), F.lit("null_currency")).otherwise(F.lit("null_total")).alias("reason"),
@@ -87,7 +86,7 @@ def refresh_days(
     )
     wh.overwrite_load(QUARANTINE_MART, bad)
     run.release()
-    return {"written": written, "kept": failed, "emptied": sorted(set(days_between(first, last)) - set(written) - set(failed))}
+    return {"written": written, "kept": failed, "emptied": emptied}
 
 
 def refresh_mart_day(wh: Warehouse, logical_date: dt.date | str, run_id: str | None = None) -> dict:
