@@ -55,4 +55,9 @@ def day_range(ts: Column | str, first: str | dt.date, last: str | dt.date | None
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     ts = _col(ts)
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    return (ts >= ntz_literal(start)) & (ts < ntz_literal(end))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no time zone takes part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
