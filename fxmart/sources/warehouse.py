@@ -118,7 +118,7 @@ class Warehouse:
         self.day_specs[table] = spec
 
     def _register(self, table: str, schema: T.StructType, partition: str | None) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.root}/_catalog'")
         fs.make_dirs(self.spark, self.path(table))
         self.partitions[table] = partition
         part = f"PARTITIONED BY ({partition})" if partition else ""
