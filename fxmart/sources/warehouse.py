@@ -182,19 +182,23 @@ class Warehouse:
     # -- writes ------------------------------------------------------------
 
     def clustered(self, df: DataFrame, spec: TableSpec) -> DataFrame:
-        """Lay out rows for writing: by day, spread by key hash, sorted by time.
+        """Lay out rows for writing: by day, spread by key hash, sorted by time."""
+        return self.laid_out(df, ["day"], list(spec.spread_by), [spec.time_col])
 
-        Each day gets ``ceil(rows / rows_per_file)`` files, so a busy day is
-        split over many tasks and a quiet day stays one file. Rows go to a
-        file by a hash of the table's spread columns and are sorted by time
-        within it. The per-day counts are one small row per day.
+    def laid_out(self, df: DataFrame, parts: list[str], spread: list[str], order: list[str]) -> DataFrame:
+        """Group rows by partition for writing, a busy partition spread over several files.
+
+        Each partition value gets ``ceil(rows / rows_per_file)`` files, so a
+        busy day is split over many tasks and a quiet one stays one file. Rows
+        go to a file by a hash of ``spread`` and are sorted by ``order`` within
+        it. The per-partition counts are one small row per partition value.
         """
-        per_day = df.groupBy("day").agg(
+        per_part = df.groupBy(*parts).agg(
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(self.rows_per_file))).cast("long").alias("_files")
         )
-        sized = join_dimension(df, per_day, ["day"], "inner")
-        bucket = F.pmod(F.xxhash64(*spec.spread_by), F.col("_files"))
-        return sized.repartition(F.col("day"), bucket).sortWithinPartitions("day", spec.time_col).drop("_files")
+        sized = join_dimension(df, per_part, parts, "inner")
+        bucket = F.pmod(F.xxhash64(*spread), F.col("_files"))
+        return sized.repartition(*[F.col(p) for p in parts], bucket).sortWithinPartitions(*parts, *order).drop("_files")
 
     def _insert(self, table: str, df: DataFrame, mode: str, static_day: dt.date | None = None) -> None:
         """Insert ``df`` through the SQL of its own session (a stream's batches run in a clone)."""
@@ -245,8 +249,19 @@ class Warehouse:
         """Replace the quarantine partitions of the loads present in ``df``."""
         self.overwrite_partitions(table, df)
 
+    def append_partitions(self, table: str, df: DataFrame) -> None:
+        """Add ``df``'s rows to their partitions, whatever the table's partition columns."""
+        parts = [p.strip() for p in (self.partitions.get(table) or "").split(",") if p.strip()]
+        if parts:
+            df = self.laid_out(df, parts, [c for c in df.columns if c not in parts], [])
+        self._insert(table, df, "append")
+
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``, whatever the table's partition columns."""
+        parts = [p.strip() for p in (self.partitions.get(table) or "").split(",") if p.strip()]
+        if parts:
+            others = [c for c in df.columns if c not in parts]
+            df = self.laid_out(df, parts, others, [])
         self._insert(table, df, "overwrite")
 
     def adopt(self, table: str, df: DataFrame) -> None:

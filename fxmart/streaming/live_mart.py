@@ -1,7 +1,8 @@
 """Keeping the daily mart current while transfers arrive as a stream.
 
-Each micro-batch stores its distinct eligible rows as arrivals, partitioned
-by day and batch id (a re-run batch replaces its own copy), then recomputes
+Each micro-batch appends its distinct eligible rows to the arrivals,
+partitioned by day (a re-run batch appends copies, which the recomputation's
+de-duplication ignores), then recomputes
 the mart rows of every day it touched from all eligible arrivals of those
 days and the static rates. No row is ever dropped for being late: a row for
 an old day simply makes that day be recomputed. Once all rows have arrived
@@ -47,9 +48,9 @@ LIVE_MART_SPEC = TableSpec(
 def prepare_live_mart(wh: Warehouse) -> None:
     """Register the live mart and its arrivals table."""
     arrivals = T.StructType(
-        TRANSFERS.schema.fields + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
+        TRANSFERS.schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
     )
-    wh.register(ELIGIBLE_ARRIVALS, arrivals, "day, batch_id")
+    wh.register(ELIGIBLE_ARRIVALS, arrivals, "day")
     wh.register(LIVE_MART, T.StructType(LIVE_MART_SPEC.schema.fields + [T.StructField("day", T.DateType())]), "day")
     wh.register_day_table(LIVE_MART, LIVE_MART_SPEC)
 
@@ -57,10 +58,10 @@ def prepare_live_mart(wh: Warehouse) -> None:
 def handle_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch into the live mart; safe to run again for the same ``batch_id``."""
     eligible = batch.select(*TRANSFER_COLUMNS).where(is_eligible()).distinct()
-    eligible = eligible.withColumn("day", day_of("transaction_dt")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    eligible = eligible.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("day", day_of("transaction_dt"))
     run = RunFolder(wh.spark, wh.namespace, f"live-mart-{batch_id}")
     eligible = run.write("eligible", eligible)
-    wh.overwrite_partitions(ELIGIBLE_ARRIVALS, eligible)
+    wh.append_partitions(ELIGIBLE_ARRIVALS, eligible)
     days = batch_days(eligible)
     if days:
         rows = wh.read(ELIGIBLE_ARRIVALS, days).select(*TRANSFER_COLUMNS)

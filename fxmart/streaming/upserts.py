@@ -4,9 +4,9 @@ Each micro-batch is handled in ``foreachBatch`` and is idempotent:
 
 1. rows are typed, rounded to whole seconds and checked; rejects go to the
    quarantine under ``stream-<batch id>``;
-2. the remaining rows are stored as *arrivals*, partitioned by their
-   (rounded) day and the batch id, replacing that batch's earlier copy if the
-   batch runs again after a restart;
+2. the remaining rows are appended to the *arrivals*, partitioned by their
+   (rounded) day; a batch that runs again after a restart appends copies,
+   which change nothing because step 3 starts from distinct rows;
 3. every staging day the batch touches is rebuilt from the stream's starting
    staging rows of that day plus the resolution of **all** arrivals of that
    day so far: per key the latest original time wins, and a key whose latest
@@ -44,11 +44,11 @@ def prepare_stream(wh: Warehouse, kind: LoadKind, base: DataFrame) -> None:
         spec.schema.fields
         + [
             T.StructField("source_time", T.TimestampNTZType()),
-            T.StructField("day", T.DateType()),
             T.StructField("batch_id", T.LongType()),
+            T.StructField("day", T.DateType()),
         ]
     )
-    wh.register(arrivals, arrivals_schema, "day, batch_id")
+    wh.register(arrivals, arrivals_schema, "day")
     wh.register(base_table, T.StructType(spec.schema.fields + [T.StructField("day", T.DateType())]), "day")
     wh.register_day_table(base_table, spec)
     wh.adopt(base_table, base)
@@ -82,8 +82,8 @@ def handle_batch(wh: Warehouse, kind: LoadKind, batch: DataFrame, batch_id: int)
         ),
     )
     valid = prepared.where((F.col("outcome") != REJECTED) | (F.col("reason") == "conflict"))
-    wh.overwrite_partitions(
-        arrivals, valid.select(*spec.columns, "source_time", "day", F.lit(batch_id).cast("long").alias("batch_id"))
+    wh.append_partitions(
+        arrivals, valid.select(*spec.columns, "source_time", F.lit(batch_id).cast("long").alias("batch_id"), "day")
     )
     days = batch_days(valid)
     if days:
