@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fxmart.functions.tiers import storage_tier, tier_grain
 from fxmart.functions.timefn import as_date, day_of
 from fxmart.operators.merge import KEPT, prepare_transfers
-from fxmart.operators.metrics import chargeback_rows, eligible_rows, global_metrics
+from fxmart.operators.metrics import chargeback_rows, converted_rows, eligible_rows, global_metrics
 from fxmart.operators.rates import usd_rates, with_rate
 from fxmart.specs import CHARGEBACK, DONE, STATUS_ORDER, TRANSFER_COLUMNS
 
@@ -38,20 +38,30 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def monthly_currency_totals(tx: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per month and currency: summed daily totals and counts, distinct senders, active days."""
-    mart = global_metrics(tx, rates)
-    monthly = mart.groupBy(F.trunc(F.to_date("date_update"), "month").alias("month"), "currency_from").agg(
-        F.sum("amount_total").cast("decimal(18,2)").alias("amount_total"),
-        F.sum("cnt_transactions").cast("long").alias("cnt_transactions"),
-        F.count(F.lit(1)).cast("int").alias("active_days"),
-    )
-    senders = (
-        eligible_rows(tx)
-        .groupBy(F.trunc("day", "month").alias("month"), F.col("currency_code").alias("currency_from"))
-        .agg(F.count_distinct("account_number_from").alias("cnt_senders"))
-    )
-    joined = _null_safe_join(monthly, senders, ["month", "currency_from"], "left")
-    return joined.select("month", "currency_from", "amount_total", "cnt_transactions", "cnt_senders", "active_days")
+    """Per month and currency: summed daily totals and counts, distinct senders, active days.
+
+    One aggregation over two grouping sets, (month, currency, day) and
+    (month, currency), reads the transfers once: the first gives the daily
+    mart figures, the second the month's distinct senders, and a final
+    aggregation per month and currency folds both together.
+    """
+    rows = converted_rows(tx, rates).withColumn("month", F.trunc("day", "month"))
+    both = rows.groupingSets(
+        [["month", "currency_code", "day"], ["month", "currency_code"]], "month", "currency_code", "day"
+    ).agg(
+        F.sum((F.col("amount") * F.col("weight")) * F.col("rate")).alias("_total"),
+        F.count_distinct("operation_id").alias("_cnt"),
+        F.count_distinct("account_number_from").alias("_senders"),
+        F.grouping_id().alias("_set"),
+    )
+    is_day = F.col("_set") == 0
+    monthly = both.groupBy("month", F.col("currency_code").alias("currency_from")).agg(
+        F.sum(F.when(is_day, F.round("_total", 2).cast("decimal(16,2)"))).cast("decimal(18,2)").alias("amount_total"),
+        F.sum(F.when(is_day, F.col("_cnt"))).cast("long").alias("cnt_transactions"),
+        F.max(F.when(~is_day, F.col("_senders"))).alias("cnt_senders"),
+        F.count(F.when(is_day, F.lit(1))).cast("int").alias("active_days"),
+    )
+    return monthly.select("month", "currency_from", "amount_total", "cnt_transactions", "cnt_senders", "active_days")
 
 
 def currency_share_by_day(tx: DataFrame, rates: DataFrame) -> DataFrame:
