@@ -1,6 +1,6 @@
 """Approximate reports that stay cheap at any scale.
 
-Distinct senders use HyperLogLog++ sketches and quantiles use Spark's
+Distinct senders use HyperLogLog sketches and quantiles use Spark's
 Greenwald-Khanna summaries; both merge partial sketches map-side, so no
 group's rows ever gather in one task.
 """
@@ -12,49 +12,27 @@ from pyspark.sql import functions as F
 
 from fxmart.functions.predicates import is_eligible
 from fxmart.functions.timefn import day_of
-from fxmart.operators.joins import fits_broadcast
 from fxmart.operators.metrics import eligible_rows
 from fxmart.operators.rates import usd_rates, with_rate
 
-# Relative standard deviation of the distinct-sender sketch.
-SENDER_RSD = 0.01
-# Groups the sketch puts below this many senders are counted exactly.
-EXACT_BELOW = 1_000
+# Base-2 logarithm of the distinct-sender sketch's registers; its relative error is about 0.8 / sqrt(registers).
+SENDER_PRECISION = 14
 # Quantile summaries keep rank error below 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Share of all eligible rows from which a sender counts as heavy.
 HEAVY_SHARE = 0.01
 
 
-def approx_daily_senders(tx: DataFrame, rsd: float = SENDER_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_daily_senders(tx: DataFrame, precision: int = SENDER_PRECISION) -> DataFrame:
     """Estimated distinct senders per day and currency over eligible rows.
 
-    A HyperLogLog++ sketch per group gives the estimate. In a tiny group a
-    single register collision is already a large relative error, so groups
-    the sketch puts below ``exact_below`` are counted exactly; that second
-    pass reads only the rows of those small groups, whose number is bounded
-    by the group count times ``exact_below``. Repeated rows cannot change a
+    One sketch per group, in one pass. Small groups are held as they are inside
+    the sketch, so their counts are practically exact. Repeated rows cannot change a
     distinct count, so no de-duplication shuffle runs first.
     """
     rows = tx.where(is_eligible()).select(day_of("transaction_dt").alias("day"), "currency_code", "account_number_from")
-    est = rows.groupBy("day", "currency_code").agg(
-        F.approx_count_distinct("account_number_from", rsd).alias("approx_senders")
-    )
-    small = est.where(F.col("approx_senders") < exact_below).select(
-        F.col("day").alias("_day"), F.col("currency_code").alias("_cur")
-    )
-    in_small = (rows["day"] == small["_day"]) & rows["currency_code"].eqNullSafe(small["_cur"])
-    exact = (
-        rows.join(F.broadcast(small) if fits_broadcast(small) else small, in_small, "left_semi")
-        .groupBy(F.col("day").alias("_day"), F.col("currency_code").alias("_cur"))
-        .agg(F.count_distinct("account_number_from").alias("_exact"))
-    )
-    joined = est.join(exact, (est["day"] == exact["_day"]) & est["currency_code"].eqNullSafe(exact["_cur"]), "left")
-    return joined.select(
-        "day",
-        "currency_code",
-        F.coalesce(F.col("_exact"), F.col("approx_senders")).cast("double").alias("approx_senders"),
-    )
+    sketch = F.hll_sketch_agg("account_number_from", F.lit(precision))
+    return rows.groupBy("day", "currency_code").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_senders"))
 
 
 def approx_amount_quantiles(tx: DataFrame, rates: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -129,7 +129,7 @@ def chargeback_rate_by_type(tx: DataFrame) -> DataFrame:
     order = F.struct(
         F.col("transaction_dt"), F.col("transaction_type").isNull(), F.col("transaction_type")
     )
-    per_op = tx.groupBy("operation_id").agg(
+    per_op = tx.where(F.col("status").isin(DONE, CHARGEBACK)).groupBy("operation_id").agg(
         F.min_by("transaction_dt", F.when(done, order)).alias("done_dt"),
         F.min_by("transaction_type", F.when(done, order)).alias("transaction_type"),
         F.max(F.coalesce(F.col("status") == CHARGEBACK, F.lit(False)).cast("int")).alias("charged"),
@@ -164,7 +164,7 @@ def latest_status(tx: DataFrame) -> DataFrame:
 
 def processing_time_by_day(tx: DataFrame) -> DataFrame:
     """Seconds from first queueing to first completion, per completion day and currency."""
-    rows = tx.where(F.col("transaction_dt").isNotNull())
+    rows = tx.where(F.col("transaction_dt").isNotNull() & F.col("status").isin("queued", DONE))
     queued = F.col("status") == "queued"
     done = F.col("status") == DONE
     cur_order = F.struct(F.col("transaction_dt"), F.col("currency_code").isNull(), F.col("currency_code"))

@@ -12,9 +12,11 @@ range of days, the landed CSV files or a stream's micro-batch. It
 5. quarantines the rejected rows with their reason under the load's name;
 6. logs the row counts before and after.
 
-A load is repeatable: running it again with the same batch gives the same
-staging table, and a run that stopped midway can be started again with the
-same run id (see :mod:`fxmart.plans.runs`).
+A load is repeatable: merging the same batch again gives the same staging
+table, even if an earlier attempt stopped after replacing some of the days. So
+a restarted load computes everything anew from the tables as they are, and never
+publishes a copy that other loads have since outdated. Only the merge by accounts isn't
+repeatable; see :func:`finish_account_merges`.
 """
 
 from __future__ import annotations
@@ -65,6 +67,11 @@ COUNT_FIELDS = (
 )
 
 
+# Run folders of merges by accounts, and the marker of one that has begun to replace days.
+ACCOUNT_RUNS = "accounts-"
+PUBLISHING = "publishing"
+
+
 class DuplicateKeyError(ValueError):
     """A batch or an append would store one key twice."""
 
@@ -106,14 +113,12 @@ def stage_load(
     """Prepare a batch and compute the merged staging days, without publishing.
 
     Returns the run folder holding ``batch``, ``counts`` and ``merged``, or
-    None when the batch has no rows. A run folder that already holds a
-    finished ``merged`` copy is reused as it is.
+    None when the batch has no rows.
     """
     spark = wh.spark
     spec, key = kind.spec, list(kind.spec.key)
     run = RunFolder(spark, wh.namespace, run_id or load_name)
-    if run.done("merged"):
-        return run
+    finish_account_merges(wh)
     if rows.isEmpty():
         return None
     seen = Observation(f"source-{uuid.uuid4().hex}")
@@ -151,8 +156,7 @@ def publish_load(wh: Warehouse, kind: LoadKind, run: RunFolder, load_name: str)
     counts = run.load("counts").first().asDict()
     wh.overwrite_days(kind.table, run.load("merged"))
     q_cols = [c for c in wh.columns(kind.quarantine) if c != "load_name"]
-    rejected = batch.where(F.col("outcome") == REJECTED).select(*q_cols, F.lit(load_name).alias("load_name"))
-    wh.overwrite_load(kind.quarantine, rejected)
+    wh.overwrite_load(kind.quarantine, load_name, batch.where(F.col("outcome") == REJECTED).select(*q_cols))
     counts["rows_after"] = wh.count(kind.table)
     wh.log_load({**counts, "load_name": load_name, "table_name": kind.table})
     run.release()
@@ -170,7 +174,7 @@ def load_batch(
     """Prepare ``rows`` and upsert them into staging; returns the load's counts.
 
     ``per_day`` treats the rows as one load per day of their own time, loaded
-    in date order (for backfills). ``run_id`` names the run for restarts and
+    in date order (for backfills). ``run_id`` names the run's folder and
     defaults to ``load_name``. A batch without rows writes nothing.
     """
     run = stage_load(wh, kind, rows, load_name, per_day, run_id)
@@ -211,6 +215,7 @@ def ingest_range(
 def append_batch(wh: Warehouse, kind: LoadKind, rows: DataFrame, load_name: str) -> dict:
     """Add a prepared batch to staging without merging; refuse any key already stored."""
     spec, key = kind.spec, list(kind.spec.key)
+    finish_account_merges(wh)
     if rows.isEmpty():
         return {"appended_rows": 0}
     run = RunFolder(wh.spark, wh.namespace, f"append-{load_name}")
@@ -224,10 +229,7 @@ def append_batch(wh: Warehouse, kind: LoadKind, rows: DataFrame, load_name: str)
     n = kept.count()
     wh.append_days(kind.table, kept)
     q_cols = [c for c in wh.columns(kind.quarantine) if c != "load_name"]
-    wh.overwrite_load(
-        kind.quarantine,
-        batch.where(F.col("outcome") == REJECTED).select(*q_cols, F.lit(load_name).alias("load_name")),
-    )
+    wh.overwrite_load(kind.quarantine, load_name, batch.where(F.col("outcome") == REJECTED).select(*q_cols))
     run.release()
     return {"appended_rows": n}
 
@@ -240,16 +242,24 @@ def load_by_accounts(wh: Warehouse, rows: DataFrame, load_name: str) -> dict:
     staging rows take the batch's currency, country, status, type and amount;
     other batch rows are inserted. Only the touched days are rewritten.
     """
-    run = RunFolder(wh.spark, wh.namespace, f"accounts-{load_name}")
-    if not run.done("merged"):
-        if rows.isEmpty():
-            return {"left_out_rows": 0}
-        batch = run.write("batch", prepare_batch(TRANSFER_LOAD, rows))
-        unique, left_out = split_repeated_account_keys(kept_rows(batch, TRANSFERS))
-        days = batch_days(unique)
-        current = wh.read(STAGED_TRANSFERS, days).select(*TRANSFERS.columns)
-        run.write("left_out", left_out)
-        run.write("merged", upsert_by_accounts(current, unique).withColumn("day", day_of("transaction_dt")))
+    run = RunFolder(wh.spark, wh.namespace, f"{ACCOUNT_RUNS}{load_name}")
+    if run.done(PUBLISHING):
+        return _publish_by_accounts(wh, run)
+    finish_account_merges(wh)
+    if rows.isEmpty():
+        return {"left_out_rows": 0}
+    batch = run.write("batch", prepare_batch(TRANSFER_LOAD, rows))
+    unique, left_out = split_repeated_account_keys(kept_rows(batch, TRANSFERS))
+    current = wh.read(STAGED_TRANSFERS, batch_days(unique)).select(*TRANSFERS.columns)
+    run.write("left_out", left_out)
+    run.write("merged", upsert_by_accounts(current, unique).withColumn("day", day_of("transaction_dt")))
+    run.write(PUBLISHING, wh.spark.createDataFrame([(load_name,)], "load_name string"))
+    return _publish_by_accounts(wh, run)
+
+
+def _publish_by_accounts(wh: Warehouse, run: RunFolder) -> dict:
+    """Replace the touched days by a finished merge by accounts, quarantine what it left out and release the run."""
+    load_name = run.load(PUBLISHING).first()["load_name"]
     batch, left_out = run.load("batch"), run.load("left_out")
     wh.overwrite_days(STAGED_TRANSFERS, run.load("merged"))
     q_cols = [c for c in wh.columns(QUARANTINE_TRANSFERS) if c not in ("load_name", "reason", "source_time", "load_day")]
@@ -260,12 +270,24 @@ def load_by_accounts(wh: Warehouse, rows: DataFrame, load_name: str) -> dict:
         .withColumn("load_day", F.lit(None).cast("date"))
         .withColumn("reason", F.lit("repeated_merge_key"))
     )
-    wh.overwrite_load(QUARANTINE_TRANSFERS, rejected.unionByName(repeated).withColumn("load_name", F.lit(load_name)))
+    wh.overwrite_load(QUARANTINE_TRANSFERS, load_name, rejected.unionByName(repeated))
     n_left = left_out.count()
-    run.release()
+    run.release(first=PUBLISHING)
     return {"left_out_rows": n_left}
 
 
+def finish_account_merges(wh: Warehouse) -> None:
+    """Publish merges by accounts that stopped while replacing days.
+
+    Rows with a null account never match, so merging them again onto half-replaced
+    days would double them. A stopped merge is therefore completed from its
+    finished copy, before any other job reads or writes staging.
+    """
+    for run in RunFolder.all(wh.spark, wh.namespace):
+        if run.name.startswith(ACCOUNT_RUNS) and run.done(PUBLISHING):
+            _publish_by_accounts(wh, run)
+
+
 def load_landed(wh: Warehouse, lines: DataFrame, kind: LoadKind, load_name: str, run_id: str | None = None) -> dict:
     """Load the landed files of one table: parse, quarantine bad lines, upsert the good rows.
 
@@ -276,11 +298,9 @@ def load_landed(wh: Warehouse, lines: DataFrame, kind: LoadKind, load_name: str,
     """
     layout = TRANSFER_FILES if kind is TRANSFER_LOAD else RATE_FILES
     run = RunFolder(wh.spark, wh.namespace, f"parsed-{run_id or load_name}")
-    parsed = run.load("parsed") if run.done("parsed") else run.write("parsed", parse_lines(lines, layout))
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason", F.lit(load_name).alias("load_name")
-    )
-    wh.overwrite_load(QUARANTINE_LINES, bad)
+    parsed = run.write("parsed", parse_lines(lines, layout))
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    wh.overwrite_load(QUARANTINE_LINES, load_name, bad)
     good = parsed.where(F.col("reason").isNull()).select(*kind.spec.columns)
     counts = load_batch(wh, kind, good, load_name, run_id=run_id)
     counts["malformed_lines"] = bad.count()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date
 from fxmart.operators.metrics import aggregate_wide, converted_rows, stored_metrics
+from fxmart.plans.ingest import finish_account_merges
 from fxmart.plans.runs import RunFolder
 from fxmart.sources.warehouse import MART_TABLE, QUARANTINE_MART, STAGED_RATES, STAGED_TRANSFERS, Warehouse
 from fxmart.specs import MART_COLUMNS
@@ -65,8 +66,9 @@ def refresh_days(
     """
     first, last = as_date(first), as_date(last)
     load_name = f"mart-{first}-{last}"
+    finish_account_merges(wh)
     run = RunFolder(wh.spark, wh.namespace, run_id or load_name)
-    rows = run.load("rows") if run.done("rows") else run.write("rows", compute_days(wh, first, last))
+    rows = run.write("rows", compute_days(wh, first, last))
     failed = sorted(r["day"] for r in rows.where(~F.col("fits")).select("day").distinct().collect())
     if failed and on_error == "raise":
         run.release()
@@ -82,9 +84,8 @@ def refresh_days(
     bad = ok.where(~_writable()).select(
         *MART_COLUMNS,
         F.when(F.col("currency_from").isNull(), F.lit("null_currency")).otherwise(F.lit("null_total")).alias("reason"),
-        F.lit(load_name).alias("load_name"),
     )
-    wh.overwrite_load(QUARANTINE_MART, bad)
+    wh.overwrite_load(QUARANTINE_MART, load_name, bad)
     run.release()
     return {"written": written, "kept": failed, "emptied": emptied}
 

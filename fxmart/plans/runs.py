@@ -1,12 +1,8 @@
 """Run folders: where a job keeps the results it computed until they are published.
 
 A job computes its output, writes it to its run folder, and only then
-replaces the target partitions from that copy. If the job stops while
-replacing partitions, starting it again with the same run id finds the
-finished copy (Spark's ``_SUCCESS`` marker) and publishes it again instead of
-recomputing from half-replaced tables. Once published, the folder is
-released: the marker goes first, so a stop during release leads to a clean
-recomputation rather than a publish of a partial copy.
+replaces the target partitions from that copy, so it never reads a table while
+replacing it. A job that is started again computes its output anew.
 
 Run folders live under the session's scratch folder (``spark.checkpoint.dir``),
 which every executor can reach, and also cut lineage for results that are
@@ -30,8 +26,14 @@ class RunFolder:
 
     def __init__(self, spark: SparkSession, scope: str, run_id: str):
         self.spark = spark
+        self.name = _SAFE.sub("_", run_id)
         self.base = f"{scratch_root(spark)}/runs/{_SAFE.sub('_', scope)}/{_SAFE.sub('_', run_id)}"
 
+    @classmethod
+    def all(cls, spark: SparkSession, scope: str) -> list[RunFolder]:
+        """The run folders of ``scope`` that were not released."""
+        return [cls(spark, scope, name) for name in fs.list_names(spark, f"{scratch_root(spark)}/runs/{_SAFE.sub('_', scope)}")]
+
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
@@ -46,8 +48,8 @@ class RunFolder:
     def load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def release(self) -> None:
-        """Drop this run's folder, completion markers first."""
-        for name in fs.list_names(self.spark, self.base):
+    def release(self, first: str | None = None) -> None:
+        """Drop this run's folder, completion markers before data and that of ``first`` before all."""
+        for name in sorted(fs.list_names(self.spark, self.base), key=lambda n: n != first):
             fs.remove(self.spark, f"{self.path(name)}/_SUCCESS")
         fs.remove(self.spark, self.base)

@@ -30,7 +30,17 @@ CSV_OPTIONS = {
     "timestampFormat": TIME_FORMAT,
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+# Read for a quoted empty field, to tell it from null.
+EMPTY = "\x01"
+READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"} | {"emptyValue": EMPTY}
+
+
+def _with_empty_strings(df: DataFrame, schema: T.StructType) -> DataFrame:
+    texts = {f.name: F.when(F.col(f.name) != EMPTY, F.col(f.name)).when(F.col(f.name) == EMPTY, "") for f in schema if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(texts)
 
 
 def day_folder(root: str, table: str, day: dt.date | str) -> str:
@@ -46,13 +56,8 @@ def write_day_csv(df: DataFrame, root: str, table: str, day: dt.date | str) -> s
 
 def read_day_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a day folder written by :func:`write_day_csv`, typed by ``schema``."""
-    return (
-        spark.read.schema(schema)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )
+    df = spark.read.schema(schema).options(**READ_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(folder)
+    return _with_empty_strings(df, schema)
 
 
 CORRUPT = "_corrupt_record"
@@ -68,12 +73,12 @@ def read_day_csv_checked(spark: SparkSession, folder: str, schema: T.StructType)
     checked = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     df = (
         spark.read.schema(checked)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
+        .options(**READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("enforceSchema", "false")
         .csv(folder)
     )
-    rows = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    rows = _with_empty_strings(df.where(F.col(CORRUPT).isNull()).drop(CORRUPT), schema)
     rejects = df.where(F.col(CORRUPT).isNotNull())
     return rows, rejects

@@ -27,7 +27,9 @@ from fxmart.specs import RATE_COLUMNS, TRANSFER_COLUMNS
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]{3})?)$"
+# Times have a space between date and time; exported transfers may have a T there.
+RATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{3})?)$"
+TRANSFER_TIME = RATE_TIME.replace(" ", "[ T]")
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class LandedLayout:
     integers: dict[str, str]
     decimals: dict[str, str]
     time_col: str
+    time_pattern: str
     required: tuple[str, ...]
 
 
@@ -48,6 +51,7 @@ TRANSFER_FILES = LandedLayout(
     integers={"account_number_from": "bigint", "account_number_to": "bigint", "currency_code": "int", "amount": "bigint"},
     decimals={},
     time_col="transaction_dt",
+    time_pattern=TRANSFER_TIME,
     required=("operation_id", "status", "transaction_dt"),
 )
 
@@ -57,6 +61,7 @@ RATE_FILES = LandedLayout(
     integers={"currency_code": "int", "currency_code_with": "int"},
     decimals={"currency_code_div": "decimal(5,3)"},
     time_col="date_update",
+    time_pattern=RATE_TIME,
     required=RATE_COLUMNS,
 )
 
@@ -75,7 +80,9 @@ def _unquote(v: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Field values of a CSV line: split outside quotes, trimmed, unquoted, empty as null."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
+    # A quote that is never closed reaches to the end of the line.
+    closed = F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
+    raw = F.split(closed, FIELD_SEPARATOR, -1)
 
     def value(x: Column) -> Column:
         v = F.trim(_unquote(F.trim(x)))
@@ -84,14 +91,14 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, value)
 
 
-def _timestamp(text: Column) -> Column:
-    """Zone-free timestamp from ``yyyy-MM-dd HH:mm:ss[.SSS]`` (a T may replace the space)."""
+def _timestamp(text: Column, pattern: str) -> Column:
+    """Zone-free timestamp from text that matches ``pattern`` and names a real time."""
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP, i)
+        return F.regexp_extract(text, pattern, i)
 
     return F.when(
-        text.rlike(TIMESTAMP),
+        text.rlike(pattern),
         F.try_make_timestamp_ntz(
             part(1).cast("int"),
             part(2).cast("int"),
@@ -154,7 +161,7 @@ def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
             typed[c] = _decimal(t, layout.decimals[c])
             bad_number = bad_number | (t.isNotNull() & typed[c].isNull())
         elif c == layout.time_col:
-            typed[c] = _timestamp(t)
+            typed[c] = _timestamp(t, layout.time_pattern)
         else:
             typed[c] = t
     bad_time = texts[layout.time_col].isNotNull() & typed[layout.time_col].isNull()
@@ -167,13 +174,9 @@ def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
         .when(bad_time, F.lit("bad_timestamp"))
         .when(missing, F.lit("null_value"))
     )
-    return data.select(
-        *[typed[c].alias(c) for c in layout.columns],
-        "file_name",
-        "line_no",
-        "line",
-        reason.alias("reason"),
-    )
+    # Behind inline, a filter on the result can't be pushed below the parse, which would split each line once per use.
+    row = F.struct(*[typed[c].alias(c) for c in layout.columns], "file_name", "line_no", "line", reason.alias("reason"))
+    return data.select(F.inline(F.array(row)))
 
 
 def good_rows(lines: DataFrame, layout: LandedLayout) -> DataFrame:

@@ -200,17 +200,18 @@ class Warehouse:
         bucket = F.pmod(F.xxhash64(*spread), F.col("_files"))
         return sized.repartition(*[F.col(p) for p in parts], bucket).sortWithinPartitions(*parts, *order).drop("_files")
 
-    def _insert(self, table: str, df: DataFrame, mode: str, static_day: dt.date | None = None) -> None:
-        """Insert ``df`` through the SQL of its own session (a stream's batches run in a clone)."""
+    def _insert(self, table: str, df: DataFrame, mode: str, static: tuple[str, str] | None = None) -> None:
+        """Insert ``df`` through the SQL of its own session (a stream's batches run in a clone).
+
+        ``static`` names one partition, as a column and an SQL literal, to replace whatever ``df`` holds.
+        """
         session = df.sparkSession
         cols = self.columns(table)
         view = f"_fxmart_write_{self.namespace}_{table}"
-        if static_day is not None:
-            df.select(*[c for c in cols if c != "day"]).createOrReplaceTempView(view)
-            statement = (
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (day = DATE'{static_day.isoformat()}') "
-                f"SELECT * FROM {view}"
-            )
+        if static is not None:
+            column, literal = static
+            df.select(*[c for c in cols if c != column]).createOrReplaceTempView(view)
+            statement = f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = {literal}) SELECT * FROM {view}"
         else:
             partition = self.partitions.get(table)
             df.select(*cols).createOrReplaceTempView(view)
@@ -219,7 +220,7 @@ class Warehouse:
             statement = f"{verb} {self.name(table)} {part} SELECT * FROM {view}"
         key = "spark.sql.sources.partitionOverwriteMode"
         before = session.conf.get(key, "static")
-        session.conf.set(key, "dynamic" if mode == "overwrite" and static_day is None else "static")
+        session.conf.set(key, "dynamic" if mode == "overwrite" and static is None else "static")
         try:
             session.sql(statement)
         finally:
@@ -236,7 +237,7 @@ class Warehouse:
 
     def replace_day(self, table: str, day: dt.date, df: DataFrame) -> None:
         """Replace one day partition with ``df``'s rows; no rows leaves the day empty."""
-        self._insert(table, df.coalesce(1), "overwrite", static_day=day)
+        self._insert(table, df.coalesce(1), "overwrite", ("day", f"DATE'{day.isoformat()}'"))
 
     def clear_days(self, table: str, days: list[dt.date]) -> None:
         """Empty the given day partitions; other days stay untouched."""
@@ -245,9 +246,10 @@ class Warehouse:
         for day in days:
             self.replace_day(table, day, empty)
 
-    def overwrite_load(self, table: str, df: DataFrame) -> None:
-        """Replace the quarantine partitions of the loads present in ``df``."""
-        self.overwrite_partitions(table, df)
+    def overwrite_load(self, table: str, load_name: str, df: DataFrame) -> None:
+        """Replace what ``load_name`` has in quarantine by ``df``; no rows leave it with none."""
+        literal = "'" + load_name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        self._insert(table, df, "overwrite", ("load_name", literal))
 
     def append_partitions(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to their partitions, whatever the table's partition columns."""

@@ -75,12 +75,8 @@ def handle_batch(wh: Warehouse, kind: LoadKind, batch: DataFrame, batch_id: int)
     run = RunFolder(wh.spark, wh.namespace, load_name)
     prepared = run.write("batch", kind.prepare(batch.select(*spec.columns), None))
     q_cols = [c for c in wh.columns(kind.quarantine) if c != "load_name"]
-    wh.overwrite_load(
-        kind.quarantine,
-        prepared.where((F.col("outcome") == REJECTED) & (F.col("reason") != "conflict")).select(
-            *q_cols, F.lit(load_name).alias("load_name")
-        ),
-    )
+    rejected = prepared.where((F.col("outcome") == REJECTED) & (F.col("reason") != "conflict"))
+    wh.overwrite_load(kind.quarantine, load_name, rejected.select(*q_cols))
     valid = prepared.where((F.col("outcome") != REJECTED) | (F.col("reason") == "conflict"))
     wh.append_partitions(
         arrivals, valid.select(*spec.columns, "source_time", F.lit(batch_id).cast("long").alias("batch_id"), "day")
@@ -91,10 +87,14 @@ def handle_batch(wh: Warehouse, kind: LoadKind, batch: DataFrame, batch_id: int)
         start = wh.read(base_table, days).select(*spec.columns, "day")
         rebuilt = run.write("rebuilt", upsert(start, kept_rows(resolved, spec), list(spec.key)))
         wh.overwrite_days(kind.table, rebuilt)
-        conflicts = resolved.where(F.col("outcome") == REJECTED).select(
-            *q_cols, F.concat(F.lit(f"stream-{kind.label}-conflicts-"), F.col("day").cast("string")).alias("load_name")
-        )
-        wh.overwrite_load(kind.quarantine, conflicts)
+        names = F.concat(F.lit(f"stream-{kind.label}-conflicts-"), F.col("day").cast("string")).alias("load_name")
+        conflicts = resolved.where(F.col("outcome") == REJECTED).select(*q_cols, names)
+        wh.overwrite_partitions(kind.quarantine, conflicts)
+        # Days whose conflicts a later row has resolved keep none.
+        touched = [f"stream-{kind.label}-conflicts-{d}" for d in days]
+        stored = wh.read(kind.quarantine).where(F.col("load_name").isin(touched)).select("load_name").distinct()
+        for row in stored.join(conflicts.select("load_name").distinct(), "load_name", "left_anti").collect():
+            wh.overwrite_load(kind.quarantine, row["load_name"], conflicts.where(F.lit(False)).drop("load_name"))
     run.release()
 
 

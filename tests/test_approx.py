@@ -62,3 +62,14 @@ def test_heavy_senders_exact_shares(spark):
     assert set(got) == want
     for acct, share in got.items():
         assert abs(share - rows.set_index("account_number_from").share[acct]) <= 0.001
+
+
+def test_daily_senders_sketch_at_every_size(spark):
+    from fxmart.operators.approx import approx_daily_senders
+    from tests.rows import transfers, tx_row
+
+    base = transfers(spark, [tx_row("a")]).drop("account_number_from", "currency_code")
+    sizes = spark.createDataFrame([(978, 1), (840, 50), (430, 5000)], "currency_code int, n int")
+    rows = base.crossJoin(sizes).selectExpr("*", "explode(sequence(1L, n)) AS account_number_from")
+    for r in approx_daily_senders(rows).join(sizes, "currency_code").collect():
+        assert abs(r.approx_senders - r.n) <= 0.05 * r.n

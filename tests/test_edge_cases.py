@@ -267,6 +267,9 @@ def test_csv_round_trip(spark):
             tx_row("a", country='comma, "quote"', when="2022-10-01 10:00:00.123456"),
             tx_row("b", country=None, amount=None),
             tx_row("c", country="line\nbreak"),
+            tx_row("d", country=" lead and trail "),
+            tx_row("e", country=""),
+            tx_row("f", country='"'),
         ],
     )
     root = fresh_folder(spark, "csv-test")
@@ -326,3 +329,61 @@ def test_reset_empties_tables(spark):
     assert wh.count(STAGED_TRANSFERS) == 2
     wh.init_tables(reset=True)
     assert wh.count(STAGED_TRANSFERS) == 0
+
+
+def test_restart_keeps_rows_that_other_loads_stored_since(spark):
+    early = transfers(spark, [tx_row("a", when="2022-10-01 23:59:59.800")])
+    both = transfers(spark, [tx_row("a", when="2022-10-01 23:59:59.800"), tx_row("b", when="2022-10-02 09:00:00")])
+    wh = new_wh(spark)
+    # The first day's load stops before it replaces any day; its row rounds into the second day.
+    rows = ingest.extract_day(early, "transaction_dt", "2022-10-01")
+    ingest.stage_load(wh, ingest.TRANSFER_LOAD, rows, "transfers-2022-10-01")
+    ingest.ingest_transfers_day(wh, both, "2022-10-02")
+    ingest.ingest_transfers_day(wh, both, "2022-10-01")
+    assert sorted(r.operation_id for r in wh.read(STAGED_TRANSFERS).collect()) == ["a", "b"]
+
+
+def test_stopped_merge_by_accounts_is_finished_first(spark):
+    rows = transfers(spark, [tx_row("a", frm=None), tx_row("b", when="2022-10-02 10:00:00")])
+    clean, stopped = new_wh(spark), new_wh(spark)
+    ingest.load_by_accounts(clean, rows, "m")
+    publish = ingest._publish_by_accounts
+
+    def stop_midway(wh, run):
+        merged = run.load("merged")
+        wh.overwrite_days(STAGED_TRANSFERS, merged.where(F.col("day") == F.lit(dt.date(2022, 10, 1))))
+        raise OSError("stopped")
+
+    ingest._publish_by_accounts = stop_midway
+    try:
+        with pytest.raises(OSError):
+            ingest.load_by_accounts(stopped, rows, "m")
+    finally:
+        ingest._publish_by_accounts = publish
+    other = transfers(spark, [tx_row("c", when="2022-10-02 11:00:00")])
+    for wh in (clean, stopped):
+        ingest.load_batch(wh, ingest.TRANSFER_LOAD, other, "other")
+    got = [sorted(map(str, wh.read(STAGED_TRANSFERS).collect())) for wh in (clean, stopped)]
+    assert got[0] == got[1] and len(got[0]) == 3
+
+
+def test_corrected_rows_leave_quarantine(spark):
+    wh = new_wh(spark)
+    ingest.ingest_transfers_day(wh, transfers(spark, [tx_row("a", country="x" * 31)]), "2022-10-01")
+    assert wh.read("quarantine_transfers").count() == 1
+    ingest.ingest_transfers_day(wh, transfers(spark, [tx_row("a", country="x")]), "2022-10-01")
+    assert wh.read("quarantine_transfers").count() == 0 and wh.count(STAGED_TRANSFERS) == 1
+
+
+def test_landed_times_and_open_quotes(spark):
+    # Made-up lines of an export, each with one thing to check.
+    rates = ["date_update,currency_code,currency_code_with,currency_code_div", "2022-10-01 00:00:59,430,420,1.5"]
+    rates += ["2022-10-01T00:00:00,430,420,1.5", "2022-10-01 00:00:60,430,420,1.5"]
+    moves = [",".join(TRANSFER_COLUMNS), "a,1,2,430,x,done,sbp_incoming,5,2022-10-01T10:00:00", '"a,1,2,430,x,done,sbp_incoming,5,2022-10-01 10:00:00']
+    named = [("currencies/d/s.csv", i, t) for i, t in enumerate(rates, 1)] + [("transactions/d/s.csv", i, t) for i, t in enumerate(moves, 1)]
+    lines = spark.createDataFrame(named, "file_name string, line_no int, line string")
+    assert sorted((r.file_name[0], r.line_no, r.reason) for r in landed.rejects(lines).collect()) == [
+        ("c", 3, "bad_timestamp"),
+        ("c", 4, "bad_timestamp"),
+        ("t", 3, "field_count"),
+    ]

@@ -104,3 +104,30 @@ def test_landed_files_are_parsed_once(spark):
         for r in landed.good_rows(expected_lines, landed.TRANSFER_FILES).collect()
     )
     assert got == want and len(got) == 2
+
+
+def test_large_landed_file_is_numbered_across_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fxmart.plans.runs import RunFolder
+
+    (tmp_path / "in" / "d").mkdir(parents=True)
+    (tmp_path / "in" / "d" / "a.csv").write_text("".join(f"line {i}\n" for i in range(1, 5001)))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "5000")
+    found = []
+
+    def keep(batch, batch_id):
+        run = RunFolder(batch.sparkSession, "numbering", str(batch_id))
+        numbered = landed_files.numbered(run, batch)
+        wrong = numbered.where(F.concat(F.lit("line "), F.col("line_no").cast("string")) != F.col("line"))
+        found.append((numbered.count(), wrong.count(), batch.select("block").distinct().count()))
+
+    try:
+        lines = landed_files.landed_lines_stream(spark, str(tmp_path / "in"))
+        writer = lines.writeStream.option("checkpointLocation", str(tmp_path / "cp")).foreachBatch(keep)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    assert found[0][:2] == (5000, 0) and found[0][2] > 1
