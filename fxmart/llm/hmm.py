@@ -262,21 +262,26 @@ def score_texts(documents: DataFrame) -> DataFrame:
     counted = rows.where("not held_out").select("text").mapInArrow(_count_words, "word binary, n long").where("n > 0")
     vocabulary = materialised(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    first = (F.length("word") == 0).desc(), F.desc("n"), "word"
-    head = vocabulary.orderBy(*first).limit(DICTIONARY).collect()
-    words, counts = {bytes(r["word"]): i for i, r in enumerate(head)}, np.array([r["n"] for r in head] or [0])
+    # Words fall into steps of about 5 % by frequency; the dictionary takes as many whole steps as fit.
+    step, cut, size = F.floor(F.log("n") * 20), None, 1
+    for r in vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+        size += r["n"]
+        if size > DICTIONARY:
+            cut = r["step"]
+            break
+    outside = F.lit(False) if cut is None else (F.length("word") > 0) & (step <= cut)
+    head = [(bytes(r["word"]), r["n"]) for r in vocabulary.where(~outside).collect()]
+    head.sort(key=lambda x: (x[0] != END, -x[1], x[0]))
+    words, counts = {w: i for i, (w, _) in enumerate(head)}, np.array([n for _, n in head] or [0])
     words.setdefault(END, 0)
 
-    def after(row) -> F.Column:
-        """Words that come after ``row`` in order of frequency."""
-        return (F.length("word") > 0) & ((F.col("n") < row["n"]) | ((F.col("n") == row["n"]) & (F.col("word") > F.lit(row["word"]))))
-
     # Besides its words' counts, smoothed by one, each shared symbol leaves room for one word never seen.
     shared = np.ones(256)
-    if len(head) > OWN_SYMBOLS:
-        last = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int").alias("last")
-        for r in vocabulary.where(after(head[OWN_SYMBOLS - 1])).groupBy(last).agg(F.sum(F.col("n") + 1).alias("n")).collect():
-            shared[r["last"]] += r["n"]
+    for word, n in head[OWN_SYMBOLS:]:
+        shared[word[-1]] += n + 1
+    last = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int").alias("last")
+    for r in vocabulary.where(outside).groupBy(last).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        shared[r["last"]] += r["n"]
     encoded = rows.mapInArrow(_encode(words, counts, np.log10(shared)), ENCODED)
     encoded = materialised(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
     model = spark.sparkContext.broadcast(train(encoded.where("not held_out")))
@@ -289,14 +294,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     kept = ["row", "doc_id", "held_out", "n_tokens", "n_known", "log_counts", "log_within"]
     fields = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, log_within double, log_symbols double"
     scored = encoded.select(*kept, "symbols").mapInArrow(score, fields)
-    joined = scored
-    if len(head) == DICTIONARY:
-        rest = vocabulary.where(after(head[-1])).select(F.xxhash64("word").alias("key"), F.log10(F.col("n") + 1.0).alias("log_n"))
-        rare = encoded.select("row", F.explode("rare").alias("key")).join(rest, "key")
-        rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum("log_n").alias("rare_logs"))
-        joined = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_logs"])
-    else:
-        joined = scored.withColumns({"rare_known": F.lit(0), "rare_logs": F.lit(0.0)})
+    rest = vocabulary.where(outside).select(F.xxhash64("word").alias("key"), F.log10(F.col("n") + 1.0).alias("log_n"))
+    rare = encoded.select("row", F.explode("rare").alias("key")).join(rest, "key")
+    rare = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum("log_n").alias("rare_logs"))
+    joined = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_logs"])
     seen = F.col("log_counts") + F.col("rare_logs")
     return joined.select(
         "doc_id",

@@ -55,7 +55,7 @@ def telling_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list
     total = counts.where("term = ''").first()
     clean, toxic = (total["clean"], total["toxic"]) if total else (0, 0)
     if not clean or not toxic:
-        return [], (toxic + 1) / (clean + toxic + 2)
+        return [], toxic / max(clean + toxic, 1)
     a, b = F.col("toxic"), F.col("clean")
     n, with_term = float(clean + toxic), F.col("toxic") + F.col("clean")
     chi2 = n * F.pow(a * float(clean) - b * float(toxic), 2) / (with_term * (n - with_term) * float(clean) * float(toxic))
@@ -129,7 +129,7 @@ def toxicity_scores(
     ``labelled(doc_id, toxic)`` names the documents to learn from; contradicting labels
     count as toxic, null ones not at all. ``score`` is the likelihood of toxic, 0 to 1;
     ``evidence`` holds the ids of the nearest labelled documents. Texts without any telling term, empty
-    and null ones included, get the share of toxic examples and no evidence.
+    and null ones included, get the share of toxic examples (0 without examples) and no evidence.
 
     The model is bounded by ``max_examples`` and ``max_terms``, and so is what goes to the
     driver and the executors; term frequencies are those of all documents.
