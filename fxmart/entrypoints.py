@@ -247,6 +247,11 @@ def daily_type_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_type_volume(_tx(spark, folder), _rates(spark, folder))
 
 
+def late_arrivals_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that reached the source too late for their day's extract, per transaction day."""
+    return reports.late_arrivals_daily(read_table(spark, folder, "transfer_arrivals"))
+
+
 def repair_mart_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The stored mart with the swapped sender and ratio columns put right."""
     return reports.repair_mart_columns(read_table(spark, folder, "mart_metrics"))

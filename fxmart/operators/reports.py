@@ -143,6 +143,29 @@ def chargeback_rate_by_type(tx: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals_daily(arrivals: DataFrame) -> DataFrame:
+    """Per transaction day, the rows that arrived after the day's extract and how long the day stayed incomplete.
+
+    A row is late if it arrived on a later date than that of its transaction. ``lost_steps`` counts the
+    operation steps that only late rows hold.
+    """
+    day, arrived = F.to_date("transaction_dt"), F.to_date("arrived_at")
+    rows = arrivals.where(F.col("transaction_dt").isNotNull()).withColumns({"day": day, "late": (arrived > day).cast("int")})
+    steps = rows.groupBy("day", "operation_id", "status", "transaction_dt").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("late").alias("n_late"),
+        F.min("late").alias("lost"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+    return steps.groupBy("day").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("n_late").alias("late_rows"),
+        F.sum("lost").cast("long").alias("lost_steps"),
+        F.greatest(F.lit(0), F.max(F.date_diff(F.to_date("last_arrival"), F.col("day")))).alias("max_delay_days"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
 def status_rank() -> Column:
     """Position of a status in the life of an operation; unknown values rank first."""
     expr = F.lit(0)

@@ -13,7 +13,7 @@ import pytest
 
 from fxmart.session import build_session
 
-TABLES = ("transfers", "currencies", "landed_lines", "staged_transfers", "staged_rates", "mart_metrics")
+TABLES = ("transfers", "currencies", "landed_lines", "staged_transfers", "staged_rates", "mart_metrics", "transfer_arrivals")
 
 
 def data_root() -> str:
