@@ -1,7 +1,6 @@
 """Toxicity scores by vote of the nearest labelled documents.
 
-Documents and labelled examples are TF-IDF vectors over the terms that tell toxic from
-clean examples apart. The nearest examples by exact cosine come from an inverted index
+Documents and labelled examples are TF-IDF vectors over the terms that mark toxic examples. The nearest examples by exact cosine come from an inverted index
 whose examples lie in blocks: each term knows its largest weight in each block, which
 bounds the cosine of every example there, so blocks that can't hold a nearer one are
 skipped. Nearer examples count for more, and the overall share of toxic examples counts as one more vote.
@@ -23,10 +22,10 @@ from fxmart.llm.common import materialised, row_key, text_batches
 TERM = re.compile(r"[^\W\d_]+")
 #: The classifier learns from at most this many labelled documents, a seeded random sample.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
+MAX_TERMS = 300
 NEIGHBOURS = 15
 BLOCK = 64
-#: A term is used if it is this much likelier in one class.
+#: A term is used if it is this much likelier in toxic texts than in clean ones.
 MIN_RATIO = 2.0
 
 
@@ -48,7 +47,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def telling_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], float]:
-    """The terms that best tell the classes of ``examples(text, toxic)`` apart, and the share of toxic examples."""
+    """The terms that best mark the toxic ones of ``examples(text, toxic)``, and the share of toxic examples."""
     counts = examples.mapInArrow(_class_counts, "term string, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = materialised(counts, "term-counts")
@@ -59,11 +58,11 @@ def telling_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list
     a, b = F.col("toxic"), F.col("clean")
     n, with_term = float(clean + toxic), F.col("toxic") + F.col("clean")
     chi2 = n * F.pow(a * float(clean) - b * float(toxic), 2) / (with_term * (n - with_term) * float(clean) * float(toxic))
-    ratio = F.abs(F.log(((a + 0.5) / (toxic + 1.0)) / ((b + 0.5) / (clean + 1.0))))
+    ratio = ((a + 0.5) / (toxic + 1.0)) / ((b + 0.5) / (clean + 1.0))
     telling = counts.where((with_term < n) & (F.col("term") != "")).select("term", chi2.alias("chi2"), ratio.alias("ratio"))
     # By chance, less than one of all the terms would exceed this (chi-squared, one degree of freedom).
     chance = 2 * float(np.log(counts.count()))
-    telling = telling.where((F.col("chi2") > chance) & (F.col("ratio") >= float(np.log(MIN_RATIO))))
+    telling = telling.where((F.col("chi2") > chance) & (F.col("ratio") >= MIN_RATIO))
     return [r["term"] for r in telling.orderBy(F.desc("chi2"), "term").limit(max_terms).collect()], toxic / n
 
 
@@ -100,7 +99,7 @@ class BlockMaxIndex:
         np.maximum.at(self.highest, (terms, rows // BLOCK), weights)
         lists = terms * self.blocks + rows // BLOCK
         by_list = np.argsort(lists, kind="stable")
-        self.rows, self.weights = rows[by_list], weights[by_list]
+        self.rows, self.weights = rows[by_list].astype(np.int32), weights[by_list].astype(np.float32)
         self.start = np.searchsorted(lists[by_list], np.arange(n_terms * self.blocks + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +109,10 @@ class BlockMaxIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= (cosines[-1] if len(cosines) == k else 0):
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                at = slice(self.start[term * self.blocks + block], self.start[term * self.blocks + block + 1])
-                scores[self.rows[at] - block * BLOCK] += weight * self.weights[at]
+            first = self.start[terms * self.blocks + block]
+            sizes = self.start[terms * self.blocks + block + 1] - first
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.rows[at] - block * BLOCK, np.repeat(weights, sizes) * self.weights[at], BLOCK)
             hits = np.flatnonzero(scores)
             best, cosines = np.append(best, hits + block * BLOCK), np.append(cosines, scores[hits])
             top = np.argsort(-cosines, kind="stable")[:k]
