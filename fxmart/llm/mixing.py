@@ -57,27 +57,27 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 def repetitions(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """``sizes`` with their source's ``source_size`` and ``target``, and ``times``, how often the mix takes the document.
 
-    A source's documents are ranked by size, equal sizes in seeded random order. The
-    extra copies go to evenly spaced ranks from a seeded start, so every size is met
-    in proportion and the words taken miss the target by about one document. Ranks come
+    A source's documents are ranked from the largest on, equal sizes in seeded random
+    order. The extra copies go to evenly spaced ranks, so every size is met in
+    proportion and the words taken miss the target by less than one document or so. Ranks come
     from a range partitioned sort and the row counts per partition: no source, however
     large, is gathered in one task.
     """
     tie = F.xxhash64("row_key", F.lit(seed))
-    spread = sizes.withColumn("tie", tie).repartitionByRange(F.col("source"), F.col("size"), F.col("tie"))
-    spread = spread.sortWithinPartitions("source", "size", "tie").withColumn("at", F.monotonically_increasing_id())
+    order = F.col("source"), F.desc("size"), F.col("tie")
+    spread = sizes.withColumn("tie", tie).repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = spread.withColumn("at", F.monotonically_increasing_id())
     spread = materialised(spread.withColumn("part", F.shiftright("at", 33)), "ranked")
     parts = spread.groupBy("source", "part").agg(F.count("*").alias("n"), F.min("at").alias("first"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).drop("n", "first")
     epochs = targets.withColumn("epochs", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
-    epochs = epochs.withColumn("start", F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20)))
     plan = parts.join(epochs, parts["source"].eqNullSafe(epochs["source"])).drop(epochs["source"])
     ranked = spread.join(plan, spread["source"].eqNullSafe(plan["source"]) & (spread["part"] == plan["part"]))
     ranked = ranked.drop(plan["source"], plan["part"])
     part_epoch = F.col("epochs") - F.floor("epochs")
     rank = F.col("at") + F.col("offset")
-    extra = F.floor((rank + 1) * part_epoch + F.col("start")) - F.floor(rank * part_epoch + F.col("start"))
+    extra = F.floor((rank + 1) * part_epoch + 0.5) - F.floor(rank * part_epoch + 0.5)
     return ranked.select(
         "doc_id", "source", "row_key", "size", "source_size", "target", (F.floor("epochs") + extra).cast("long").alias("times")
     )
