@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.llm.common import materialised, row_key, runs, text_batches, whole_groups
@@ -30,6 +30,8 @@ REACH = LENGTH - ANCHOR
 #: Window starts per piece of text hashed at once, so that temporary arrays stay in the processor's cache.
 PIECE = 1 << 17
 SHALLOW = 16
+#: Different surroundings of one anchor that a task sorts at once, about 300 bytes each. Anchors with more are settled by counting.
+GROUP_ROWS = 200_000
 
 _random = np.random.default_rng(7)
 BYTES = _random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -210,32 +212,77 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
+def _labelled(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Anchors that occur again, from ``found(key, place, anchor, around)``: those in equal surroundings everywhere, and the others.
+
+    The others say how many ``copies`` there are in the same surroundings, whether this is
+    the ``first`` of them, whether the anchor is ``open`` (some of its surroundings occur once) and in how many different
+    ones it occurs (``members``). All figures are aggregates joined back, so no anchor is gathered in one task.
+    """
+    seen = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+    seen = seen.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+    shared = materialised(found.join(seen, "anchor"), "shared-anchors")
+    mixed = shared.where("mixed").drop("mixed").withColumn("turn", F.xxhash64("key", "place"))
+    groups = mixed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("turn").alias("first"))
+    groups = materialised(groups, "surroundings")
+    members = groups.groupBy("anchor").agg(F.count("*").alias("members"), (F.min("copies") == 1).alias("open"))
+    mixed = mixed.join(groups.join(members, "anchor"), ["anchor", "around"]).withColumn("first", F.col("turn") == F.col("first"))
+    return shared.where("not mixed"), materialised(mixed.drop("around", "turn"), "mixed-anchors")
+
+
+def _surroundings(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``(key, place, anchor, lone, before, behind)`` for the first of each of the ``anchors``' different surroundings."""
+    wanted = anchors.where("open and first").groupBy("key").agg(
+        F.collect_list(F.struct("place", "anchor", (F.col("copies") == 1).alias("lone"))).alias("wanted")
+    )
+    return texts.join(wanted, "key").select("key", "text", "wanted").mapInArrow(
+        _cut, "key long, place long, anchor long, lone boolean, before binary, behind binary"
+    )
+
+
+def _counted(cut: DataFrame) -> DataFrame:
+    """Repeated windows around very common anchors, as ``(key, start, stop)``, by counting every window.
+
+    A window has at least half of its remaining bytes on one side of the anchor. So only
+    surroundings that share that half with others are taken apart into windows.
+    """
+    half, spans = REACH // 2, None
+    for side, first, last in (("before", half, REACH), ("behind", 0, half - 1)):
+        halves = cut.withColumn("half", F.xxhash64("anchor", F.substring(side, 1, half)))
+        again = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
+        windows = halves.join(again, "half", "left_semi").withColumn("left", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        windows = windows.where((F.length("before") >= F.col("left")) & (F.length("behind") >= REACH - F.col("left")))
+        content = F.xxhash64("anchor", "left", F.expr("substring(before, 1, left)"), F.expr(f"substring(behind, 1, {REACH} - left)"))
+        windows = windows.select("key", (F.col("place") - F.col("left")).alias("start"), content.alias("content"))
+        repeated = windows.groupBy("content").agg(F.count("*").alias("n")).where("n > 1")
+        found = windows.join(repeated, "content", "left_semi").select("key", "start", (F.col("start") + LENGTH).alias("stop"))
+        spans = found if spans is None else spans.unionByName(found)
+    return spans
+
+
+def remove_repeated_bytes(documents: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Remove each byte that lies in a string of 200 bytes which also starts anywhere else, in the same document or another.
 
     Takes ``doc_id`` and ``text``, as UTF-8 (null: empty). Strings are judged on the
     input, so all copies go, the first one too. Returns one row per input row:
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the remaining
     bytes, which may begin or end inside a character. Texts under 200 bytes stay as they are.
+
+    ``group_rows`` bounds what one task sorts of an anchor's surroundings; the result doesn't depend on it.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.withColumn("key", row_key("doc_id", "text"))
-    found = rows.select("key", "text").mapInArrow(_find_anchors, "key long, place int, anchor long, around long")
-    alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    shared = found.withColumn("n", F.count("*").over(alike)).where("n > 1").drop("n")
-    shared = shared.withColumn("copies", F.count("*").over(same)).withColumn("turn", F.row_number().over(same.orderBy("key", "place")))
-    shared = materialised(shared.withColumn("open", F.min("copies").over(alike) == 1).drop("around"), "shared-anchors")
-
-    texts = rows.select("key", "doc_id", "text")
-    wanted = shared.where("open and turn = 1").groupBy("key").agg(
-        F.collect_list(F.struct("place", "anchor", (F.col("copies") == 1).alias("lone"))).alias("wanted")
-    )
-    cut = texts.join(wanted, "key").select("key", "text", "wanted").mapInArrow(
-        _cut, "key long, place long, anchor long, lone boolean, before binary, behind binary"
-    )
-    settled = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, "key long, start long, stop long")
-    whole = shared.where("copies > 1").select("key", (F.col("place") - REACH).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("stop"))
-    spans = whole.unionByName(settled).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    texts = rows.withColumn("key", row_key("doc_id", "text"))
+    found = texts.select("key", "text").mapInArrow(_find_anchors, "key long, place int, anchor long, around long")
+    alike, mixed = _labelled(found)
+
+    cut = _surroundings(texts, mixed.where(F.col("members") <= group_rows))
+    spans = cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_settle, "key long, start long, stop long")
+    common = mixed.where(F.col("members") > group_rows)
+    if not common.isEmpty():
+        spans = spans.unionByName(_counted(materialised(_surroundings(texts, common), "common-anchors")))
+    whole = alike.select("key", "place").unionByName(mixed.where("copies > 1").select("key", "place"))
+    whole = whole.select("key", (F.col("place") - REACH).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("stop"))
+    spans = whole.unionByName(spans).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

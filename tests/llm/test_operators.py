@@ -114,7 +114,8 @@ def test_cuckoo_index_grows_and_deletes():
     assert (index.find(keys[::2]) < 0).all() and (index.find(keys[1::2]) >= 0).all()
 
 
-def test_repeated_bytes(documents):
+@pytest.mark.parametrize("group_rows", [substring_dedup.GROUP_ROWS, 1])
+def test_repeated_bytes(documents, group_rows):
     texts = [(t or "").encode() for _, t in ROWS]
     counts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     expected = []
@@ -125,7 +126,7 @@ def test_repeated_bytes(documents):
                 gone[i : i + 200] = True
         rest = bytes(b for b, g in zip(text, gone) if not g)
         expected.append((doc_id, len(text), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.md5(rest).hexdigest()))
-    got = substring_dedup.remove_repeated_bytes(documents).collect()
+    got = substring_dedup.remove_repeated_bytes(documents, group_rows).collect()
     _same([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).hexdigest()) for r in got], expected)
 
 
