@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.functions.timefn import as_date, day_range
-from fxmart.operators import approx, metrics, quality, reports
+from fxmart.operators import approx, metrics, operations, quality, reports
 from fxmart.operators.rates import usd_rates as choose_usd_rates
-from fxmart.plans import compaction, daily, ingest, mart
+from fxmart.plans import arrivals, compaction, daily, day_files, ingest, mart, monthly_reports, restate
 from fxmart.plans.runs import RunFolder
 from fxmart.session import fresh_folder
 from fxmart.sources import csv_files, landed
@@ -36,6 +36,8 @@ INGEST_DAY = dt.date(2023, 7, 20)
 RATES_DAY = dt.date(2023, 12, 20)
 RUN_DATE = dt.date(2023, 7, 21)
 EXPORT_DAY = dt.date(2024, 3, 15)
+FILES_DAY = dt.date(2023, 7, 24)
+ARRIVALS_FIRST, ARRIVALS_END = dt.date(2023, 7, 10), dt.date(2023, 7, 24)
 EMPTY_DAY = dt.date(2022, 9, 30)
 CLEAR_DAY = dt.date(2023, 5, 1)
 TIER_AS_OF = dt.date(2024, 9, 30)
@@ -252,9 +254,14 @@ def late_arrivals_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_arrivals_daily(read_table(spark, folder, "transfer_arrivals"))
 
 
-def repair_mart_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored mart with the swapped sender and ratio columns put right."""
-    return reports.repair_mart_columns(read_table(spark, folder, "mart_metrics"))
+def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many source rows each daily load quarantines, per reason."""
+    return reports.quarantine_report(_tx(spark, folder), _rates(spark, folder))
+
+
+def build_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per operation: latest details, time of every status, number of chargebacks."""
+    return operations.build_operations(_tx(spark, folder))
 
 
 def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,6 +395,44 @@ def clear_mart_day(spark: SparkSession, folder: str, day: dt.date | str = CLEAR_
     return _mart(wh)
 
 
+def repair_mart_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart after putting right the swapped sender and ratio columns of its old days."""
+    wh = new_warehouse(spark, folder, "mart_metrics")
+    restate.repair_stored_mart(wh)
+    return _mart(wh)
+
+
+def restate_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired mart after replacing rate 1 by the last known rate where a day's rate was missing."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    restate.repair_stored_mart(wh)
+    restate.restate_rate_gaps(wh)
+    return _mart(wh)
+
+
+def deliver_mart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired mart delivered as one ordered CSV file per month, read back."""
+    target = fresh_folder(spark, "mart-reports")
+    monthly_reports.write_monthly_reports(reports.repair_mart_columns(read_table(spark, folder, "mart_metrics")), target)
+    return monthly_reports.read_monthly_reports(spark, target)
+
+
+def ingest_arrivals(
+    spark: SparkSession, folder: str, first: dt.date | str = ARRIVALS_FIRST, end: dt.date | str = ARRIVALS_END
+) -> DataFrame:
+    """The mart after loading everything that arrived in a period, however old its date."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")
+    arrivals.ingest_arrivals(wh, read_table(spark, folder, "transfer_arrivals"), first, end)
+    return _mart(wh)
+
+
+def load_csv_day(spark: SparkSession, folder: str, day: dt.date | str = FILES_DAY) -> DataFrame:
+    """Staging after landing one day of both sources as CSV folders and loading those."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates")
+    day_files.load_csv_day(wh, _tx(spark, folder), _rates(spark, folder), day)
+    return _staging(wh)
+
+
 def refresh_mart_day(spark: SparkSession, folder: str, logical_date: dt.date | str = RUN_DATE) -> DataFrame:
     """The mart after rebuilding the day before ``logical_date`` from staging."""
     wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")

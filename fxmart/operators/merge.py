@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxmart.functions.timefn import day_of
 from fxmart.operators.quality import conform, first_reason, rate_checks
 from fxmart.specs import RATE_COLUMNS, RATES, TRANSFER_ACCOUNT_KEY, TRANSFER_COLUMNS, TRANSFERS, TableSpec
 
@@ -92,6 +93,9 @@ def _label(typed: DataFrame, spec: TableSpec, checks: list[tuple[str, Column]],
         conflict = F.col("_lo") != F.col("_hi")
     tagged = attach(typed, per_key, keys)
     is_valid = F.col("reason").isNull()
+    if rate_col is None:
+        # Rows older than the ones in conflict are superseded, as they would be by a single later row.
+        conflict = conflict & (F.col("source_time") == F.col("_latest"))
     is_conflict = is_valid & F.coalesce(conflict, F.lit(False))
     outcome = (
         F.when(~is_valid, F.lit(REJECTED))
@@ -151,6 +155,14 @@ def prepare_rates(rows: DataFrame, load_day: Column | None = None) -> DataFrame:
     return _latest_load_wins(labelled, RATES) if load_day is not None else labelled
 
 
+def rejected_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Distinct source rows that the load of their own day would quarantine, with ``load_day`` and ``reason``."""
+    checks, rate_col = (transfer_batch_checks(), None) if spec is TRANSFERS else (rate_batch_checks(), "currency_code_div")
+    dated = rows.select(*spec.columns).where(F.col(spec.time_col).isNotNull()).distinct()
+    typed = conform(dated.withColumn("load_day", day_of(spec.time_col)), spec, keep_source_time=True, carry=("load_day",))
+    return _label(typed, spec, checks, rate_col).where(F.col("outcome") == REJECTED)
+
+
 def kept_rows(prepared: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows of a prepared batch that go into staging, in staging columns plus ``day``."""
     return prepared.where(F.col("outcome") == KEPT).select(*spec.columns, "day")

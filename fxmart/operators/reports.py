@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fxmart.functions.tiers import storage_tier, tier_grain
 from fxmart.functions.timefn import as_date, day_of
-from fxmart.operators.merge import KEPT, prepare_transfers
+from fxmart.operators.merge import KEPT, prepare_transfers, rejected_rows
 from fxmart.operators.metrics import chargeback_rows, converted_rows, eligible_rows, global_metrics
 from fxmart.operators.rates import usd_rates, with_rate
-from fxmart.specs import CHARGEBACK, DONE, STATUS_ORDER, TRANSFER_COLUMNS
+from fxmart.specs import CHARGEBACK, DONE, RATES, STATUS_ORDER, TRANSFER_COLUMNS, TRANSFERS
 
 # Status columns of the daily funnel, in report order.
 FUNNEL_STEPS = ("queued", "in_progress", "done", "blocked", "chargeback")
@@ -545,3 +545,10 @@ def sender_concentration_daily(tx: DataFrame, rates: DataFrame) -> DataFrame:
             "top_share"
         ),
     )
+
+
+def quarantine_report(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rows that the daily loads quarantine, per source table, load day and first reason."""
+    transfers = rejected_rows(tx, TRANSFERS).select(F.lit("transfers").alias("source_table"), "load_day", "reason")
+    quotes = rejected_rows(rates, RATES).select(F.lit("currencies").alias("source_table"), "load_day", "reason").replace({"self_pair": "same_currency"}, subset="reason")
+    return transfers.unionByName(quotes).groupBy("source_table", "load_day", "reason").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -34,16 +34,15 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def compute_days(wh: Warehouse, first: dt.date, last: dt.date) -> DataFrame:
-    """Mart rows of ``first``..``last`` from staging, in stored types with ``day`` and ``fits``.
+def compute_days(wh: Warehouse, days: list[dt.date]) -> DataFrame:
+    """Mart rows of ``days`` from staging, in stored types with ``day`` and ``fits``.
 
     Only the staging partitions of those days are read; chargebacks are kept,
     so no other day is needed.
     """
-    days = days_between(first, last)
     tx = wh.read(STAGED_TRANSFERS, days)
     rates = wh.read(STAGED_RATES, days)
-    return stored_metrics(aggregate_wide(converted_rows(tx, rates, "keep", first, last)))
+    return stored_metrics(aggregate_wide(converted_rows(tx, rates, "keep", min(days), max(days))))
 
 
 def _writable() -> F.Column:
@@ -65,10 +64,16 @@ def refresh_days(
     Returns the days written, emptied and kept.
     """
     first, last = as_date(first), as_date(last)
-    load_name = f"mart-{first}-{last}"
+    return refresh_listed(wh, days_between(first, last), f"mart-{first}-{last}", on_error, run_id)
+
+
+def refresh_listed(wh: Warehouse, days: list[dt.date], load_name: str, on_error: str = "raise", run_id: str | None = None) -> dict:
+    """As :func:`refresh_days`, for any days; ``load_name`` names the rows it quarantines."""
+    if not days:
+        return {"written": [], "kept": [], "emptied": []}
     finish_account_merges(wh)
     run = RunFolder(wh.spark, wh.namespace, run_id or load_name)
-    rows = run.write("rows", compute_days(wh, first, last))
+    rows = run.write("rows", compute_days(wh, days))
     failed = sorted(r["day"] for r in rows.where(~F.col("fits")).select("day").distinct().collect())
     if failed and on_error == "raise":
         run.release()
@@ -79,7 +84,7 @@ def refresh_days(
     # Days with rows are swapped in when the write commits; days left without
     # rows are emptied afterwards.
     wh.overwrite_days(MART_TABLE, good.select(*MART_COLUMNS, "day"))
-    emptied = sorted(set(days_between(first, last)) - set(written) - set(failed))
+    emptied = sorted(set(days) - set(written) - set(failed))
     wh.clear_days(MART_TABLE, emptied)
     bad = ok.where(~_writable()).select(
         *MART_COLUMNS,

@@ -63,22 +63,20 @@ def read_day_csv(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 CORRUPT = "_corrupt_record"
 
 
-def read_day_csv_checked(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Read a day folder, splitting rows that parse from lines that do not.
+def read_day_csv_labelled(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read a day folder with the text of records that don't parse in ``_corrupt_record``, and every record's ``file_name``.
 
-    Returns ``(rows, rejects)``: the typed rows, and the malformed lines with
-    their raw text in ``_corrupt_record`` (a field that does not fit its type,
-    or a wrong number of fields).
+    A record doesn't parse if a field doesn't fit its type or the number of fields is wrong. Spark parses only
+    the columns a query uses, so write the result before selecting from it.
     """
     checked = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     df = (
         spark.read.schema(checked)
         .options(**READ_OPTIONS)
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("enforceSchema", "false")
         .csv(folder)
     )
-    rows = _with_empty_strings(df.where(F.col(CORRUPT).isNull()).drop(CORRUPT), schema)
-    rejects = df.where(F.col(CORRUPT).isNotNull())
-    return rows, rejects
+    return _with_empty_strings(df.select("*", F.col("_metadata.file_name").alias("file_name")), schema)

@@ -34,3 +34,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target`` in one step, replacing a file that is there."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    path = jvm.org.apache.hadoop.fs.Path
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(path(source), path(target), options)

@@ -317,9 +317,9 @@ def test_csv_checked_read_splits_rejects(spark):
     ]
     with open(os.path.join(folder, "part-0000.csv"), "w", encoding="utf-8") as out:
         out.write("\n".join(lines) + "\n")
-    rows, rejects = csv_files.read_day_csv_checked(spark, folder, TRANSFERS_SCHEMA)
-    assert [r.operation_id for r in rows.collect()] == ["a"]
-    assert sorted(r[csv_files.CORRUPT].split(",")[0] for r in rejects.collect()) == ["b", "c"]
+    read = csv_files.read_day_csv_labelled(spark, folder, TRANSFERS_SCHEMA).collect()
+    assert [r.operation_id for r in read if r[csv_files.CORRUPT] is None] == ["a"]
+    assert sorted(r[csv_files.CORRUPT].split(",")[0] for r in read if r[csv_files.CORRUPT] is not None) == ["b", "c"]
 
 
 def test_reset_empties_tables(spark):
