@@ -217,16 +217,18 @@ def _labelled(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The others say how many ``copies`` there are in the same surroundings, whether this is
     the ``first`` of them, whether the anchor is ``open`` (some of its surroundings occur once) and in how many different
-    ones it occurs (``members``). All figures are aggregates joined back, so no anchor is gathered in one task.
+    ones it occurs (``members``). All figures are aggregates joined back, so no anchor is gathered in one task. They are
+    written first: Spark splits a skewed join only where both sides come from a plain shuffle.
     """
     seen = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
     seen = seen.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    shared = materialised(found.join(seen, "anchor"), "shared-anchors")
+    shared = materialised(found.join(materialised(seen, "repeated-anchors"), "anchor"), "shared-anchors")
     mixed = shared.where("mixed").drop("mixed").withColumn("turn", F.xxhash64("key", "place"))
     groups = mixed.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("turn").alias("first"))
     groups = materialised(groups, "surroundings")
     members = groups.groupBy("anchor").agg(F.count("*").alias("members"), (F.min("copies") == 1).alias("open"))
-    mixed = mixed.join(groups.join(members, "anchor"), ["anchor", "around"]).withColumn("first", F.col("turn") == F.col("first"))
+    groups = materialised(groups.join(materialised(members, "members"), "anchor"), "surroundings")
+    mixed = mixed.join(groups, ["anchor", "around"]).withColumn("first", F.col("turn") == F.col("first"))
     return shared.where("not mixed"), materialised(mixed.drop("around", "turn"), "mixed-anchors")
 
 
