@@ -69,8 +69,9 @@ def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
         tails = suffixes.select("key", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
         copies = ending.withColumn("tail_at", F.col("at") + F.col("need") - depth).join(tails, ["key", "tail_at"])
         interval = ["need", "rank", "tail"]
+        # Written first: Spark splits the join at a very common run only where neither side is an aggregate.
         firsts = copies.groupBy(*interval).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-        later = copies.join(firsts, interval).where(place != F.col("first"))
+        later = copies.join(materialised(firsts.drop("n"), "first-copies"), interval).where(place != F.col("first"))
         later = later.select("key", F.explode(F.sequence("line", "end")).alias("line")).distinct()
         found = later if found is None else found.unionByName(later)
         if suffixes.where(F.col("enough") & (F.col("need") >= 2 * depth)).isEmpty():
