@@ -130,13 +130,13 @@ def prepare_transfers(
 
     ``load_day`` says which daily load a row belongs to (for a range of days);
     without it the whole input is one load. Output: the nine staging columns
-    (time rounded), ``day``, ``source_time``, ``load_day``, ``outcome`` and
-    ``reason``.
+    (time rounded), ``day``, ``source_time``, ``load_day``, ``copies`` (how often
+    the row was delivered), ``outcome`` and ``reason``.
     """
     checks = transfer_batch_checks() if checks is None else checks
-    distinct = rows.select(*TRANSFER_COLUMNS).distinct()
+    distinct = rows.groupBy(*TRANSFER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
-    typed = conform(distinct, TRANSFERS, keep_source_time=True, carry=("load_day",))
+    typed = conform(distinct, TRANSFERS, keep_source_time=True, carry=("load_day", "copies"))
     labelled = _label(typed, TRANSFERS, checks, None)
     return _latest_load_wins(labelled, TRANSFERS) if load_day is not None else labelled
 
@@ -148,9 +148,9 @@ def prepare_rates(rows: DataFrame, load_day: Column | None = None) -> DataFrame:
     latest is kept and the others superseded. Different rates on one key are
     all rejected as a conflict. Output as :func:`prepare_transfers`.
     """
-    distinct = rows.select(*RATE_COLUMNS).distinct()
+    distinct = rows.groupBy(*RATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
-    typed = conform(distinct, RATES, keep_source_time=True, carry=("load_day",))
+    typed = conform(distinct, RATES, keep_source_time=True, carry=("load_day", "copies"))
     labelled = _label(typed, RATES, rate_batch_checks(), "currency_code_div")
     return _latest_load_wins(labelled, RATES) if load_day is not None else labelled
 

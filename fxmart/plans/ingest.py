@@ -22,12 +22,11 @@ repeatable; see :func:`finish_account_merges`.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections import Counter
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import as_date, day_of, day_range
@@ -38,11 +37,14 @@ from fxmart.operators.merge import (
     kept_rows,
     prepare_rates,
     prepare_transfers,
+    rate_batch_checks,
     repeated_keys,
     split_repeated_account_keys,
+    transfer_batch_checks,
     upsert,
     upsert_by_accounts,
 )
+from fxmart.operators.quality import first_reason
 from fxmart.plans.runs import RunFolder
 from fxmart.sources.landed import RATE_FILES, TRANSFER_FILES, parse_lines
 from fxmart.sources.warehouse import (
@@ -121,15 +123,13 @@ def stage_load(
     finish_account_merges(wh)
     if rows.isEmpty():
         return None
-    seen = Observation(f"source-{uuid.uuid4().hex}")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("source_rows"))
-    batch = run.write("batch", prepare_batch(kind, observed, per_day))
+    batch = run.write("batch", prepare_batch(kind, rows, per_day))
     kept = kept_rows(batch, spec)
     if not repeated_keys(kept, key).isEmpty():
         run.release()
         raise DuplicateKeyError(f"{load_name}: the prepared batch repeats a key")
-    # One small aggregate gives both the outcome counts and the days the batch touches.
-    tally = batch.groupBy("outcome", "day").agg(F.count(F.lit(1)).alias("n")).collect()
+    # One small aggregate gives the outcome counts, the source rows behind them and the days the batch touches.
+    tally = batch.groupBy("outcome", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies")).collect()
     outcomes = Counter()
     for r in tally:
         outcomes[r["outcome"]] += r["n"]
@@ -138,7 +138,7 @@ def stage_load(
     updated = kept.join(current.select(*key), key, "left_semi").count()
     counts = {
         "rows_before": wh.count(kind.table),
-        "source_rows": seen.get["source_rows"],
+        "source_rows": sum(r["copies"] for r in tally),
         "distinct_rows": sum(outcomes.values()),
         "rejected_rows": outcomes.get(REJECTED, 0),
         "superseded_rows": outcomes.get(SUPERSEDED, 0),
@@ -293,12 +293,14 @@ def load_landed(wh: Warehouse, lines: DataFrame, kind: LoadKind, load_name: str,
 
     The lines are parsed once into the run folder. The good rows of all files
     form one batch (repeated lines count once) and go through
-    :func:`load_batch`; malformed lines are quarantined with file, line
-    number and reason under ``load_name``.
+    :func:`load_batch`; malformed lines, and those with a value that staging
+    refuses (such as one too long), are quarantined with file, line number and
+    reason under ``load_name``.
     """
     layout = TRANSFER_FILES if kind is TRANSFER_LOAD else RATE_FILES
     run = RunFolder(wh.spark, wh.namespace, f"parsed-{run_id or load_name}")
-    parsed = run.write("parsed", parse_lines(lines, layout))
+    refused = first_reason(transfer_batch_checks() if kind is TRANSFER_LOAD else rate_batch_checks())
+    parsed = run.write("parsed", parse_lines(lines, layout).withColumn("reason", F.coalesce("reason", refused)))
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     wh.overwrite_load(QUARANTINE_LINES, load_name, bad)
     good = parsed.where(F.col("reason").isNull()).select(*kind.spec.columns)

@@ -16,7 +16,7 @@ from fxmart.operators.merge import KEPT, REJECTED, SUPERSEDED, prepare_rates, pr
 from fxmart.plans import ingest, mart
 from fxmart.session import fresh_folder
 from fxmart.sources import landed
-from fxmart.sources.warehouse import MART_TABLE, QUARANTINE_TRANSFERS, STAGED_TRANSFERS, Warehouse
+from fxmart.sources.warehouse import MART_TABLE, QUARANTINE_LINES, QUARANTINE_TRANSFERS, STAGED_TRANSFERS, Warehouse
 from fxmart.specs import LANDED_LINES_SCHEMA, MART_COLUMNS, TRANSFER_COLUMNS
 from tests.rows import rates, transfers, ts, tx_row
 
@@ -241,6 +241,25 @@ def test_landed_lines(spark):
     assert bad == {4: "bad_number", 5: "field_count", 7: "null_value", 8: "bad_timestamp"}
 
 
+def test_landed_values_too_long_are_quarantined_with_their_line(spark):
+    header = ",".join(TRANSFER_COLUMNS)
+    name = "transactions/2022-10-01/shard-0000.csv"
+    good = "a,1,2,430,x,done,sbp_incoming,5,2022-10-01 10:00:00"
+    made_up = [
+        (name, 1, header),
+        (name, 2, good),
+        (name, 3, good),
+        (name, 4, f"b,1,2,430,{'y' * 31},done,sbp_incoming,5,2022-10-01 10:00:00"),
+        (name, 5, "c,1,2,430,x,done,sbp_incoming,many,2022-10-01 10:00:00"),
+    ]
+    wh = new_wh(spark)
+    counts = ingest.load_landed(wh, spark.createDataFrame(made_up, LANDED_LINES_SCHEMA), ingest.TRANSFER_LOAD, "landed")
+    lines = sorted((r.file_name, r.line_no, r.reason) for r in wh.read(QUARANTINE_LINES).collect())
+    assert lines == [(name, 4, "country_too_long"), (name, 5, "bad_number")]
+    assert [r.operation_id for r in wh.read(STAGED_TRANSFERS).collect()] == ["a"]
+    assert (counts["source_rows"], counts["distinct_rows"], counts["malformed_lines"]) == (2, 1, 2)
+
+
 def test_landed_rate_lines(spark):
     name = "currencies/2022-10-01/shard-0000.csv"
     made_up = [
