@@ -28,9 +28,11 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """Each line with words, numbered by ``at``, and the shortest run from it on that holds ``min_words`` words.
+    """Each line with words, numbered by ``at``, and how many such lines the runs from it on take that are to be compared.
 
-    The run has ``need`` such lines, up to line ``end``; ``enough`` is false if the document ends before.
+    ``need`` is the size of the shortest run that holds ``min_words`` words; ``enough`` is false if the document ends
+    before. ``most`` is the size of the longest run that would hold fewer words without its first line. A longer
+    repeated run is the union of such runs inside it, down to its last line.
     """
     order, whole = Window.partitionBy("key").orderBy("line"), Window.partitionBy("key")
     placed = lines.where("words > 0").withColumn("at", F.row_number().over(order))
@@ -38,9 +40,11 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     # All lines that start less than min_words words after this one does.
     run = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
     enough = F.sum("words").over(whole) - F.col("before") >= min_words
-    return placed.select(
-        "key", "doc_id", "at", "line", "id", F.count("*").over(run).alias("need"), F.max("line").over(run).alias("end"), enough.alias("enough")
-    )
+    sized = placed.select("key", "doc_id", "at", "line", "id", F.count("*").over(run).alias("need"), enough.alias("enough"))
+    following = Window.partitionBy("key").orderBy("at")
+    # The next line's shortest run ends one line after the longest run wanted here, or it is the document's rest.
+    most = F.lead("need").over(following) + F.when(F.lead("enough").over(following), 0).otherwise(1)
+    return sized.withColumn("most", F.greatest("need", most))
 
 
 def _ranked(suffixes: DataFrame) -> DataFrame:
@@ -55,29 +59,33 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
-    """``(key, line)`` of all lines in runs of at least ``min_words`` words that repeat an earlier run.
+    """``(key, line)`` of all lines in runs of at least ``min_words`` words that repeat an earlier run, each to its end.
 
     Earlier means a smaller ``doc_id`` (null is smallest) or an earlier line of the same document.
     """
     runs = _runs(lines, min_words)
-    suffixes = _ranked(runs.withColumnRenamed("id", "a").withColumn("b", F.lit(0).cast("long")))
+    # ``last`` is the last of the depth lines that a rank stands for.
+    suffixes = _ranked(runs.withColumnRenamed("id", "a").withColumn("b", F.lit(0).cast("long")).withColumn("last", F.col("line")))
     depth, found = 1, None
     place = F.struct("doc_id", "key", "at")
     while True:
         # Two stretches of depth lines cover a run of up to twice as many, so their ranks identify it.
-        ending = suffixes.where(F.col("enough") & F.col("need").between(depth, 2 * depth - 1))
-        tails = suffixes.select("key", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
-        copies = ending.withColumn("tail_at", F.col("at") + F.col("need") - depth).join(tails, ["key", "tail_at"])
-        interval = ["need", "rank", "tail"]
+        ending = suffixes.where(F.col("enough") & (F.col("need") < 2 * depth) & (F.col("most") >= depth)).drop("last")
+        sizes = F.sequence(F.greatest("need", F.lit(depth)), F.least("most", F.lit(2 * depth - 1)))
+        ending = ending.withColumn("size", F.explode(sizes))
+        tails = suffixes.select("key", F.col("at").alias("tail_at"), F.col("rank").alias("tail"), F.col("last").alias("end"))
+        copies = ending.withColumn("tail_at", F.col("at") + F.col("size") - depth).join(tails, ["key", "tail_at"])
+        interval = ["size", "rank", "tail"]
         # Written first: Spark splits the join at a very common run only where neither side is an aggregate.
         firsts = copies.groupBy(*interval).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
         later = copies.join(materialised(firsts.drop("n"), "first-copies"), interval).where(place != F.col("first"))
         later = later.select("key", F.explode(F.sequence("line", "end")).alias("line")).distinct()
         found = later if found is None else found.unionByName(later)
-        if suffixes.where(F.col("enough") & (F.col("need") >= 2 * depth)).isEmpty():
+        if suffixes.where(F.col("enough") & (F.col("most") >= 2 * depth)).isEmpty():
             return found.distinct()
         onward = Window.partitionBy("key").orderBy("at").rangeBetween(depth, depth)
-        suffixes = _ranked(suffixes.withColumn("b", F.first("rank").over(onward)).where("b is not null").withColumnRenamed("rank", "a"))
+        suffixes = suffixes.withColumns({"b": F.first("rank").over(onward), "last": F.first("last").over(onward)})
+        suffixes = _ranked(suffixes.where("b is not null").withColumnRenamed("rank", "a"))
         depth *= 2
 
 

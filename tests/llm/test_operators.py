@@ -150,7 +150,7 @@ def test_reaches_when_the_longest_match_is_too_short_on_the_other_side():
 
 
 def test_repeated_lines(documents):
-    seen, expected = set(), {}
+    earlier, expected = [], {}
     for doc_id, text in sorted({(i, t) for i, t in ROWS if t is not None and i is not None}, key=lambda x: x[0]):
         if [i for i, _ in ROWS].count(doc_id) > 1:
             continue
@@ -158,11 +158,12 @@ def test_repeated_lines(documents):
         sizes, gone = [len(WORD.findall(x)) for x in lines], set()
         filled = [k for k, n in enumerate(sizes) if n]
         for a in range(len(filled)):
-            b = next((b for b in range(a, len(filled)) if sum(sizes[k] for k in filled[a : b + 1]) >= 25), None)
-            if b is not None:
-                run = tuple(lines[k] for k in filled[a : b + 1])
-                gone |= set(range(filled[a], filled[b] + 1)) if run in seen else set()
-                seen.add(run)
+            rest = [lines[k] for k in filled[a:]]
+            for other in earlier:
+                same = next((n for n, (x, y) in enumerate(zip(rest, other)) if x != y), min(len(rest), len(other)))
+                if sum(sizes[k] for k in filled[a : a + same]) >= 25:
+                    gone |= set(range(filled[a], filled[a + same - 1] + 1))
+            earlier.append(rest)
         expected[doc_id] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     single = documents.join(documents.groupBy("doc_id").count().where("count = 1"), "doc_id").select(*documents.columns)
     got = {r.row.doc_id: r.text for r in line_dedup.without_repeats(single.where("doc_id is not null and text is not null")).collect()}
@@ -170,6 +171,13 @@ def test_repeated_lines(documents):
     assert line_dedup.without_repeats(documents).count() == len(ROWS)
 
 
+def test_repeated_lines_go_to_the_end_of_the_run(spark):
+    long, tail = " ".join(f"w{k}" for k in range(30)), [f"short {k}" for k in range(14)]
+    texts = ["\n".join([long, *tail]), "\n".join(["own", long, "", *tail]), "\n".join([long, *tail[:3], "other", *tail[3:]]), "\n".join(["x"] * 60)]
+    got = {r.row.doc_id: r.text for r in line_dedup.without_repeats(_documents(spark, [*enumerate(texts)])).collect()}
+    assert got == {0: texts[0], 1: "own", 2: "\n".join(["other", *tail[3:]]), 3: "x"}
+
+
 def test_bpe_matches_the_tokenizers_library(documents):
     from tokenizers import Tokenizer
 
