@@ -60,6 +60,18 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
     return i[exact >= threshold], j[exact >= threshold]
 
 
+def joined_by(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` members, the first member that the pairs ``i``, ``j`` join it to, directly or through others."""
+    root = np.arange(size)
+    while len(i):
+        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[i] != root[j]
+        i, j = i[apart], j[apart]
+    return root
+
+
 def _vectors(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(v, np.float64) for v in column.to_numpy(zero_copy_only=False)]
 
@@ -103,10 +115,8 @@ def _compare(threshold: float):
                 i, j = i[new], j[new]
                 a, b = (np.concatenate([i, j]), np.concatenate([j, i])) if split.any() else (i, j)
                 links = np.bincount(a, copies[start + b], size).astype(np.int64)
-                least = np.full(size, np.iinfo(np.int64).max)
-                np.minimum.at(least, a, ids[start + b])
                 met = np.flatnonzero(links)
-                out.append((ids[start + met], least[met], links[met]))
+                out.append((ids[start + met], ids[start + joined_by(i, j, size)[met]], links[met]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["a", "b", "links"])
 

@@ -293,6 +293,18 @@ def test_embedding_groups(spark):
     assert got == {r[0]: (int(n), int(g), r[0] == g) for r, n, g in zip(rows, linked.sum(1), group)} | {o[0]: (0, o[0], True) for o in odd}
 
 
+def test_embedding_groups_keep_chains_together(spark):
+    rnd = np.random.default_rng(12)
+    rows = []
+    for label in range(10):
+        one, other = np.linalg.qr(rnd.standard_normal((24, 2)))[0].T
+        # Only neighbours in the chain 0-2-3-1 are linked; all four are so close that they share their buckets.
+        rows += [(4 * label + k, (one + 0.001 * step * other).tolist(), label) for step, k in enumerate((0, 2, 3, 1))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.embedding_groups(vectors, 1 - 1e-6).collect()}
+    assert got == {4 * label + k: (n, 4 * label, k == 0) for label in range(10) for k, n in enumerate((1, 1, 2, 2))}
+
+
 def test_urls(spark):
     urls = ["HTTP://A.Bad.com/x?y", "http://one.good.com/en/1#t", "https://sub.rule.org", "https://sub.rule.org/a/b", None, "no url", "x://h?/p", "http://new.bad.com/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
