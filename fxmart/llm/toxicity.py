@@ -1,6 +1,7 @@
 """Toxicity scores by vote of the nearest labelled documents.
 
-Documents and labelled examples are TF-IDF vectors over the terms that mark toxic examples. The nearest examples by exact cosine come from an inverted index
+Documents and labelled examples are TF-IDF vectors over all terms that tell toxic from
+clean examples apart. The nearest examples by exact cosine come from an inverted index
 whose examples lie in blocks: each term knows its largest weight in each block, which
 bounds the cosine of every example there, so blocks that can't hold a nearer one are
 skipped. Nearer examples count for more, and the overall share of toxic examples counts as one more vote.
@@ -17,16 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxmart.llm.common import materialised, row_key, text_batches
+from fxmart.llm.common import materialised, row_key, runs, text_batches
 
 TERM = re.compile(r"[^\W\d_]+")
 #: The classifier learns from at most this many labelled documents, a seeded random sample.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 300
 NEIGHBOURS = 15
 BLOCK = 64
-#: A term is used if it is this much likelier in toxic texts than in clean ones.
-MIN_RATIO = 2.0
 
 
 def terms_of(text: bytes) -> list[str]:
@@ -46,8 +44,8 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
 
 
-def telling_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list[str], float]:
-    """The terms that best mark the toxic ones of ``examples(text, toxic)``, and the share of toxic examples."""
+def telling_terms(examples: DataFrame) -> tuple[list[str], float]:
+    """All terms that tell the classes of ``examples(text, toxic)`` apart, best first, and the share of toxic examples."""
     counts = examples.mapInArrow(_class_counts, "term string, clean long, toxic long")
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     counts = materialised(counts, "term-counts")
@@ -58,12 +56,11 @@ def telling_terms(examples: DataFrame, max_terms: int = MAX_TERMS) -> tuple[list
     a, b = F.col("toxic"), F.col("clean")
     n, with_term = float(clean + toxic), F.col("toxic") + F.col("clean")
     chi2 = n * F.pow(a * float(clean) - b * float(toxic), 2) / (with_term * (n - with_term) * float(clean) * float(toxic))
-    ratio = ((a + 0.5) / (toxic + 1.0)) / ((b + 0.5) / (clean + 1.0))
-    telling = counts.where((with_term < n) & (F.col("term") != "")).select("term", chi2.alias("chi2"), ratio.alias("ratio"))
+    telling = counts.where((with_term < n) & (F.col("term") != "")).select("term", chi2.alias("chi2"))
     # By chance, less than one of all the terms would exceed this (chi-squared, one degree of freedom).
     chance = 2 * float(np.log(counts.count()))
-    telling = telling.where((F.col("chi2") > chance) & (F.col("ratio") >= MIN_RATIO))
-    return [r["term"] for r in telling.orderBy(F.desc("chi2"), "term").limit(max_terms).collect()], toxic / n
+    telling = telling.where(F.col("chi2") > chance)
+    return [r["term"] for r in telling.orderBy(F.desc("chi2"), "term").collect()], toxic / n
 
 
 def term_vectors(documents: DataFrame, terms: list[str]) -> DataFrame:
@@ -85,7 +82,10 @@ def term_vectors(documents: DataFrame, terms: list[str]) -> DataFrame:
 
 
 class BlockMaxIndex:
-    """Inverted index over unit vectors, with each term's largest weight in each block of examples."""
+    """Inverted index over unit vectors, with each term's largest weight in each block of examples that has the term.
+
+    Its size grows with the terms that the examples hold, not with the number of terms times that of blocks.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
         # Examples with like terms share blocks, which keeps the bounds tight.
@@ -95,24 +95,30 @@ class BlockMaxIndex:
         terms = np.concatenate([*none, *(vectors[i][0] for i in self.order)]).astype(np.int64)
         weights = np.concatenate([np.zeros(0), *(vectors[i][1] for i in self.order)])
         self.blocks = -(-len(vectors) // BLOCK)
-        self.highest = np.zeros((n_terms, self.blocks))
-        np.maximum.at(self.highest, (terms, rows // BLOCK), weights)
         lists = terms * self.blocks + rows // BLOCK
         by_list = np.argsort(lists, kind="stable")
-        self.rows, self.weights = rows[by_list].astype(np.int32), weights[by_list].astype(np.float32)
-        self.start = np.searchsorted(lists[by_list], np.arange(n_terms * self.blocks + 1))
+        self.rows, self.weights = (rows[by_list] % BLOCK).astype(np.int32), weights[by_list].astype(np.float32)
+        # One list per term and block that has it; the last one is an empty end mark.
+        starts, _ = runs(lists[by_list])
+        self.lists = np.append(lists[by_list][starts], n_terms * self.blocks)
+        self.start = np.append(starts, [len(rows), len(rows)])
+        self.highest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.first = np.searchsorted(self.lists, np.arange(n_terms + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest examples with a cosine above zero, nearest first."""
-        bounds = weights @ self.highest[terms]
+        at, each = _spread(self.first[terms], self.first[terms + 1], weights)
+        # Summed in the same order as the cosines, so that rounding can't put a bound above an equal cosine.
+        bounds = np.bincount(self.lists[at] % max(self.blocks, 1), each * self.highest[at], self.blocks)
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= (cosines[-1] if len(cosines) == k else 0):
                 break
-            first = self.start[terms * self.blocks + block]
-            sizes = self.start[terms * self.blocks + block + 1] - first
-            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores = np.bincount(self.rows[at] - block * BLOCK, np.repeat(weights, sizes) * self.weights[at], BLOCK)
+            wanted = terms * self.blocks + block
+            found = np.searchsorted(self.lists, wanted)
+            held = self.lists[found] == wanted
+            at, each = _spread(self.start[found[held]], self.start[found[held] + 1], weights[held])
+            scores = np.bincount(self.rows[at], each * self.weights[at], BLOCK)
             hits = np.flatnonzero(scores)
             best, cosines = np.append(best, hits + block * BLOCK), np.append(cosines, scores[hits])
             top = np.argsort(-cosines, kind="stable")[:k]
@@ -120,8 +126,14 @@ class BlockMaxIndex:
         return self.order[best], cosines
 
 
+def _spread(first: np.ndarray, end: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each ``first`` up to its ``end``, and the weight that belongs to each."""
+    sizes = end - first
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(weights, sizes)
+
+
 def toxicity_scores(
-    documents: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS, neighbours: int = NEIGHBOURS
+    documents: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """``(doc_id, row_key, score, evidence)`` for every row of ``documents(doc_id, text)``.
 
@@ -130,7 +142,7 @@ def toxicity_scores(
     ``evidence`` holds the ids of the nearest labelled documents. Texts without any telling term, empty
     and null ones included, get the share of toxic examples (0 without examples) and no evidence.
 
-    The model is bounded by ``max_examples`` and ``max_terms``, and so is what goes to the
+    The model is bounded by the terms of ``max_examples`` texts, and so is what goes to the
     driver and the executors; term frequencies are those of all documents.
     """
     spark = documents.sparkSession
@@ -140,7 +152,7 @@ def toxicity_scores(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     examples = texts.join(F.broadcast(sample), "doc_id").groupBy(F.xxhash64("text").alias("same"))
     examples = examples.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("same")
-    terms, prior = telling_terms(examples, max_terms)
+    terms, prior = telling_terms(examples)
     vectors = term_vectors(texts, terms)
     seen = {r["term"]: r["n"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
     rarity = np.log((vectors.count() + 1) / (np.array([seen.get(i, 0) for i in range(len(terms))]) + 1)) + 1

@@ -229,6 +229,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.where("doc_id is null").count() == 1
 
 
+def test_toxicity_knows_every_telling_term(spark):
+    insults = [f"vex{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnopqrst"]  # made-up insults
+    toxic = [" ".join(w for k, w in enumerate(insults) if (i + k) % 8 == 0) + f" {'x' * (i + 1)}" for i in range(160)]
+    clean = [f"kindly {'y' * (i + 1)}" for i in range(160)]
+    docs = spark.createDataFrame([*enumerate([*toxic, *clean, *insults, "kindly"])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 160)) for i in range(320)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert min(scores[320 + k] for k in range(len(insults))) > 0.5 > scores[320 + len(insults)]
+
+
 def test_block_max_index_finds_the_nearest():
     rnd = np.random.default_rng(8)
     dense = rnd.random((500, 20)) * (rnd.random((500, 20)) < 0.2)
