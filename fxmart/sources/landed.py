@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from fxmart.operators.joins import join_dimension
 from fxmart.specs import RATE_COLUMNS, TRANSFER_COLUMNS
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field up to its comma; commas inside quotes belong to it. Possessive, so that a line of any length takes one pass and no deep recursion.
+FIELD = r'([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # Times have a space between date and time; exported transfers may have a T there.
@@ -82,7 +82,7 @@ def split_fields(line: Column) -> Column:
     """Field values of a CSV line: split outside quotes, trimmed, unquoted, empty as null."""
     # A quote that is never closed reaches to the end of the line.
     closed = F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    raw = F.split(closed, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(closed, F.lit(",")), F.lit(FIELD), 1)
 
     def value(x: Column) -> Column:
         v = F.trim(_unquote(F.trim(x)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from decimal import Decimal
 
@@ -241,6 +242,17 @@ def test_landed_lines(spark):
     assert bad == {4: "bad_number", 5: "field_count", 7: "null_value", 8: "bad_timestamp"}
 
 
+def test_very_long_malformed_lines_are_rejected_quickly(spark):
+    # Invented damaged lines: 100,000 pairs of quotes, as many commas, and a quoted field that holds both.
+    damaged = ['""' * 100_000, "," * 100_000, 'a,"' + '"",' * 100_000 + '",b', '"' + "," * 100_000]
+    header = ",".join(TRANSFER_COLUMNS)
+    lines = [("transactions/2024-01-01/shard-0001.csv", i, line) for i, line in enumerate([header, *damaged], 1)]
+    began = time.monotonic()
+    found = landed.rejects(spark.createDataFrame(lines, LANDED_LINES_SCHEMA)).select("line_no", "reason").collect()
+    assert {tuple(r) for r in found} == {(i, "field_count") for i in range(2, 6)}
+    assert time.monotonic() - began < 60
+
+
 def test_landed_values_too_long_are_quarantined_with_their_line(spark):
     header = ",".join(TRANSFER_COLUMNS)
     name = "transactions/2022-10-01/shard-0000.csv"
