@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmart.llm import bpe, embedding_dedup, exact_dedup, hmm, line_dedup, mixing, simhash, substring_dedup, toxicity, url_reputation
+from fxmart.llm import (
+    bpe,
+    collocations,
+    embedding_dedup,
+    exact_dedup,
+    hmm,
+    lexical_search,
+    line_dedup,
+    mixing,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_reputation,
+)
 
 #: Pages of these hosts and paths are blocked or allowed whatever their host's reputation.
 URL_RULES = (
@@ -100,3 +113,13 @@ def substring_dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 200 bytes that occur anywhere else: sizes and a digest of what is left."""
     cleaned = substring_dedup.remove_repeated_bytes(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words that hold together best."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
