@@ -19,13 +19,14 @@ from pyspark.sql import types as T
 from fxmart.functions.timefn import as_date, day_range
 from fxmart.operators import approx, metrics, operations, quality, reports
 from fxmart.operators.rates import usd_rates as choose_usd_rates
-from fxmart.plans import arrivals, compaction, daily, day_files, ingest, mart, monthly_reports, restate
+from fxmart.plans import arrivals, chargebacks, compaction, daily, day_files, ingest, mart, monthly_reports, restate, setup
 from fxmart.plans.runs import RunFolder
 from fxmart.session import fresh_folder
 from fxmart.sources import csv_files, landed
 from fxmart.sources.parquet import read_table
+from fxmart.sources.versions import Versions
 from fxmart.sources.warehouse import MART_TABLE, STAGED_RATES, STAGED_TRANSFERS, Warehouse
-from fxmart.specs import MART_COLUMNS, RATES, TRANSFER_COLUMNS, TRANSFERS
+from fxmart.specs import MART, MART_COLUMNS, RATES, TRANSFER_COLUMNS, TRANSFERS
 
 LOAD_AUDIT_SCHEMA = T.StructType([T.StructField(f, T.LongType()) for f in ingest.COUNT_FIELDS])
 
@@ -276,17 +277,17 @@ def staging_source_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- jobs that write -------------------------------------------------------
 
-def new_warehouse(spark: SparkSession, folder: str, *adopt: str) -> Warehouse:
+def new_warehouse(spark: SparkSession, folder: str, *start: str) -> Warehouse:
     """A fresh warehouse under the scratch folder, starting from the named existing tables.
 
-    ``adopt`` takes ``staged_transfers``, ``staged_rates`` and ``mart_metrics``
-    from ``folder`` as the starting staging tables and mart.
+    ``start`` names ``staged_transfers``, ``staged_rates`` and ``mart_metrics``
+    of ``folder`` as the starting staging tables and mart. They stay where they are; only days that a job changes are written.
     """
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"), f"fxmart_{uuid.uuid4().hex[:12]}")
     wh.init_tables()
     targets = {"staged_transfers": STAGED_TRANSFERS, "staged_rates": STAGED_RATES, "mart_metrics": MART_TABLE}
-    for name in adopt:
-        wh.adopt(targets[name], read_table(spark, folder, name))
+    for name in start:
+        wh.start_from(targets[name], read_table(spark, folder, name))
     return wh
 
 
@@ -360,7 +361,8 @@ def stage_batch(spark: SparkSession, folder: str, day: dt.date | str = EXPORT_DA
 
 def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Staged transfers written day-partitioned and clustered, read back with day."""
-    wh = new_warehouse(spark, folder, "staged_transfers")
+    wh = new_warehouse(spark, folder)
+    wh.adopt(STAGED_TRANSFERS, read_table(spark, folder, "staged_transfers"))
     return wh.read(STAGED_TRANSFERS).select(*TRANSFERS.columns, "day")
 
 
@@ -402,6 +404,39 @@ def repair_mart_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(wh)
 
 
+def mart_versions(wh: Warehouse) -> Versions:
+    """The published versions of a warehouse's mart."""
+    return Versions(wh.spark, wh.path("mart_versions"), MART)
+
+
+def restate_chargebacks(
+    spark: SparkSession, folder: str, first: dt.date | str = MONTH_FIRST, last: dt.date | str = MONTH_LAST
+) -> DataFrame:
+    """The published mart after loading a period and taking out every operation its chargebacks concern."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates")
+    versions = mart_versions(wh)
+    versions.publish(reports.repair_mart_columns(read_table(spark, folder, "mart_metrics")))
+    chargebacks.restate_chargebacks(wh, versions, _tx(spark, folder), _rates(spark, folder), first, last)
+    return versions.read()
+
+
+def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart before and after every staged day was rebuilt and published in one step."""
+    wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates")
+    stored, versions = read_table(spark, folder, "mart_metrics"), mart_versions(wh)
+    versions.publish(stored)
+    days = ingest.batch_days(wh.read(STAGED_TRANSFERS))
+    mart.publish_days(wh, versions, days, "publish-mart", others=reports.repair_mart_columns(stored))
+    return versions.both()
+
+
+def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart of a new warehouse that was loaded with the history of both sources."""
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"), f"fxmart_{uuid.uuid4().hex[:12]}")
+    setup.init_warehouse(wh, _tx(spark, folder), _rates(spark, folder))
+    return _mart(wh)
+
+
 def restate_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The repaired mart after replacing rate 1 by the last known rate where a day's rate was missing."""
     wh = new_warehouse(spark, folder, "staged_transfers", "staged_rates", "mart_metrics")

@@ -172,11 +172,15 @@ def converted_rows(
     first: str | dt.date | None = None,
     last: str | dt.date | None = None,
     target: int = REPORTING_CURRENCY,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct eligible rows with their rate and chargeback weight, ready to aggregate."""
+    """Distinct eligible rows with their rate and chargeback weight, ready to aggregate.
+
+    Chargebacks are looked up in ``history``, which is ``tx`` unless given.
+    """
     rows = eligible_rows(tx, first, last)
     rows = with_rate(rows, usd_rates(rates, target, first, last))
-    return _weighted(rows, tx, chargebacks)
+    return _weighted(rows, tx if history is None else history, chargebacks)
 
 
 def global_metrics(

@@ -45,3 +45,16 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     path = jvm.org.apache.hadoop.fs.Path
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     context.rename(path(source), path(target), options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file in place in one step: readers find the old text or the new one."""
+    fs, hpath = _fs_path(spark, f"{path}.new")
+    out = fs.create(hpath, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    replace(spark, f"{path}.new", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(r[0] for r in spark.read.text(path).collect())

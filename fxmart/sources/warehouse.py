@@ -5,6 +5,10 @@ quarantine tables by ``load_name``; the load log is unpartitioned. Tables are
 external: their files live under the warehouse root, and a new session
 re-registers them and recovers their partitions.
 
+A day table can start from rows that lie elsewhere (:meth:`Warehouse.start_from`), such as an existing
+table. Those are never copied: a day is read from there until a job writes it, and from
+the warehouse's own partition ever after, even if that was left empty.
+
 Writes replace whole partitions: a dynamic overwrite replaces exactly the
 partitions present in the written rows, and :meth:`Warehouse.clear_days`
 empties given days with a static overwrite of no rows. Spark stages the files
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxmart.functions.timefn import day_of
+from fxmart.functions.timefn import day_of, day_range
 from fxmart.operators.joins import join_dimension
 from fxmart.sources import fs
 from fxmart.specs import MART, RATES, TRANSFERS, TableSpec
@@ -100,6 +104,7 @@ class Warehouse:
         self.rows_per_file = rows_per_file
         self.partitions: dict[str, str | None] = {}
         self.day_specs: dict[str, TableSpec] = dict(DAY_TABLES)
+        self.starts: dict[str, DataFrame] = {}
 
     # -- naming and registration ------------------------------------------
 
@@ -170,14 +175,34 @@ class Warehouse:
         days (column ``day``) prunes at run time through a semi join.
         """
         df = self.spark.table(self.name(table))
-        if days is None:
-            return df
         if isinstance(days, list):
-            return df.where(F.col("day").isin(days)) if days else df.where(F.lit(False))
+            df = df.where(F.col("day").isin(days)) if days else df.where(F.lit(False))
+        if table in self.starts:
+            df = df.unionByName(self._unwritten(table, days if isinstance(days, list) else None))
+        if days is None or isinstance(days, list):
+            return df
         return df.join(days.select("day").distinct(), "day", "left_semi")
 
+    def written_days(self, table: str) -> list[dt.date]:
+        """The days that have a partition of their own, empty ones included."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        values = [r[0].removeprefix("day=") for r in found]
+        return sorted(dt.date.fromisoformat(v) for v in values if not v.startswith("__"))
+
+    def _unwritten(self, table: str, days: list[dt.date] | None) -> DataFrame:
+        """Starting rows of the wanted days that no job has written yet."""
+        spec, start = self.day_specs[table], self.starts[table]
+        written = self.written_days(table)
+        if days is not None:
+            days = sorted(set(days) - set(written))
+            if not days:
+                return start.where(F.lit(False))
+            # The range of times reaches the scan of the starting table.
+            return start.where(day_range(spec.time_col, days[0], days[-1]) & F.col("day").isin(days))
+        return start.where(F.col("day").isNull() | ~F.col("day").isin(written)) if written else start
+
     def count(self, table: str) -> int:
-        return self.spark.table(self.name(table)).count()
+        return self.read(table).count()
 
     # -- writes ------------------------------------------------------------
 
@@ -233,6 +258,9 @@ class Warehouse:
 
     def append_days(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to their day partitions."""
+        if table in self.starts:
+            days = sorted(r["day"] for r in df.select("day").distinct().collect())
+            df = df.unionByName(self._unwritten(table, days).select(*df.columns))
         self._insert(table, self.clustered(df, self.day_specs[table]), "append")
 
     def replace_day(self, table: str, day: dt.date, df: DataFrame) -> None:
@@ -245,6 +273,8 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         for day in days:
             self.replace_day(table, day, empty)
+            # Kept, so that the day counts as written in later sessions too.
+            fs.make_dirs(self.spark, f"{self.path(table)}/day={day.isoformat()}")
 
     def overwrite_load(self, table: str, load_name: str, df: DataFrame) -> None:
         """Replace what ``load_name`` has in quarantine by ``df``; no rows leave it with none."""
@@ -266,8 +296,16 @@ class Warehouse:
             df = self.laid_out(df, parts, others, [])
         self._insert(table, df, "overwrite")
 
+    def start_from(self, table: str, df: DataFrame) -> None:
+        """Let ``table`` begin with the rows of ``df``, without copying them; ``df`` must stay as it is.
+
+        Later sessions have to name the same rows again.
+        """
+        spec = self.day_specs[table]
+        self.starts[table] = df.select(*spec.columns).withColumn("day", day_of(spec.time_col))
+
     def adopt(self, table: str, df: DataFrame) -> None:
-        """Take over an existing table's rows as the starting contents of ``table``."""
+        """Copy an existing table's rows into ``table`` as its starting contents."""
         spec = self.day_specs[table]
         self.overwrite_days(table, df.select(*spec.columns).withColumn("day", day_of(spec.time_col)))
 
