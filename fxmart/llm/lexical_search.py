@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxmart.llm.common import materialised, text_batches
+from fxmart.llm.common import document_counts, materialised, text_batches
 
 #: Terms hold ASCII letters and digits and everything beyond ASCII; only A-Z become lower case.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -52,22 +52,6 @@ def term_vectors(documents: DataFrame, number: dict[bytes, int]) -> DataFrame:
     return materialised(vectors.where("n_terms > 0"), "query-terms")
 
 
-def document_counts(vectors: DataFrame, n_terms: int) -> np.ndarray:
-    """In how many of ``vectors(terms)`` each numbered term occurs, added up within every task first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n_terms, np.int64)
-        for batch in batches:
-            total += np.bincount(batch.column("terms").flatten().to_numpy(zero_copy_only=False), minlength=n_terms)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], ["term", "n"])
-
-    totals = np.zeros(n_terms, np.int64)
-    for row in vectors.select("terms").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        totals[row["term"]] = row["n"]
-    return totals
-
-
 def similar_blocks(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of the rows that puts those nearest to the same leader together, and where its blocks begin."""
     n = len(vectors)

@@ -101,7 +101,7 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     touched = lines.join(repeats.select("key").distinct(), "key", "left_semi").join(repeats.withColumn("gone", F.lit(True)), ["key", "line"], "left")
     marks = touched.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("line", F.col("gone").isNull().alias("stays")))).alias("marks"))
     text = F.col("text").cast("string")
-    rows = documents.select(row_key(F.col("doc_id").cast("long"), text).alias("key"), F.struct(*documents.columns).alias("row"), text.alias("text"))
+    rows = documents.select(row_key(F.col("doc_id").cast("long"), text).alias("key"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"), text.alias("text"))
     joined = rows.join(marks, "key", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: F.get("marks", i)["stays"]), "\n")
     gone = F.coalesce(F.size(F.filter("marks", lambda m: ~m["stays"])), F.lit(0))

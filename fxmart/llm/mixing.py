@@ -107,7 +107,7 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """
     times = mix(documents, **settings).groupBy("row_key").agg(F.sum("times").alias("times")).where("times > 0")
     key = row_key(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"))
-    rows = documents.select(key.alias("row_key"), F.struct(*documents.columns).alias("row"))
+    rows = documents.select(key.alias("row_key"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
     taken = rows.groupBy("row_key").agg(F.first("row").alias("row")).join(times, "row_key")
     copies = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return copies.select("row.*")

@@ -180,5 +180,5 @@ def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = MAX
     groups = simhash_groups(documents, shingle, max_bits)
     keep = groups.where("row_key = keeper_key").select("row_key").distinct()
     key = row_key(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = documents.select(key.alias("row_key"), F.struct(*documents.columns).alias("row"))
+    rows = documents.select(key.alias("row_key"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
     return rows.join(keep, "row_key", "left_semi").groupBy("row_key").agg(F.first("row").alias("row")).select("row.*")
