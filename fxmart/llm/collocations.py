@@ -12,8 +12,9 @@ bit maps of fixed size, which may let an infrequent phrase through to be counted
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,23 +35,6 @@ HELD = 200_000
 FILTER_BITS = 1 << 26
 
 
-def _tally(pairs: Iterator[tuple[str, Callable[[Counter], None]]], columns: list[str], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """Counts per language, passed on whenever a task holds many, so that its memory stays bounded."""
-    counts: dict[str, Counter] = {}
-
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        for lang, held in counts.items():
-            values = [pa.array([lang] * len(held), pa.string()), pa.array(list(held), pa.binary()).cast(kind), pa.array(list(held.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(values, columns)
-        counts.clear()
-
-    for lang, add in pairs:
-        add(counts.setdefault(lang, Counter()))
-        if len(counts[lang]) > HELD:
-            yield from passed_on()
-    yield from passed_on()
-
-
 def chunks_of(text: bytes, shared: int) -> Iterator[bytes]:
     """The chunks of a text in lower case (A-Z), neighbours sharing ``shared`` words."""
     for piece in text.lower().translate(AS_BREAK).split(b"\n"):
@@ -68,31 +52,51 @@ def dictionary(documents: DataFrame, shared: int) -> DataFrame:
     """``(lang, chunk, n)``: how often each distinct chunk occurs in ``documents(lang, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def texts():
-            for batch in batches:
-                langs = batch.column("lang").to_pylist()
-                for start, part in text_batches(batch, "text"):
-                    for i, text in enumerate(part, start):
-                        yield langs[i], lambda held, text=text: held.update(chunks_of(text, shared))
-
-        return _tally(texts(), ["lang", "chunk", "n"], pa.binary())
+        counts: dict[str, Counter] = {}
+        for batch in batches:
+            langs = batch.column("lang").to_pylist()
+            for start, texts in text_batches(batch, "text"):
+                for i, text in enumerate(texts, start):
+                    counts.setdefault(langs[i], Counter()).update(chunks_of(text, shared))
+                if sum(map(len, counts.values())) > HELD:
+                    yield from passed_on(counts)
+                    counts = {}
+        yield from passed_on(counts)
+
+    def passed_on(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, held in counts.items():
+            columns = [pa.array([lang] * len(held), pa.string()), pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "n"])
 
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     counts = rows.mapInArrow(run, "lang string, chunk binary, n long")
     return materialised(counts.groupBy("lang", "chunk").agg(F.sum("n").alias("n")), "chunks")
 
 
-def _slot(lang: str, phrase: bytes) -> int:
-    return zlib.crc32(phrase, zlib.crc32(lang.encode())) % FILTER_BITS
+def _slots(hashes: list[np.ndarray]) -> np.ndarray:
+    """Places in the bit map for phrases, given the hashes of their first words, their second words and so on."""
+    mixed = hashes[0]
+    for more in hashes[1:]:
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + more
+    return ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
+    start = zlib.crc32(lang.encode())
+    return np.array([zlib.crc32(w, start) for w in words], np.uint64)
+
 
+def frequent_filter(counts: DataFrame, size: int) -> np.ndarray:
+    """A bit map over the hashes of the phrases of ``size`` words in ``counts(lang, phrase)``, no larger however many there are."""
 
-def frequent_filter(counts: DataFrame) -> np.ndarray:
-    """A bit map over the hashes of ``counts(lang, phrase)``, of fixed size however many there are."""
-    # Continues the language's checksum over the phrase, as _slot does.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = [_slot(lang, phrase.encode()) for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64())], ["slot"])
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            phrases = np.array(batch.column("phrase").cast(pa.binary()).to_pylist(), object)
+            for lang in set(langs):
+                words = [p.split(b" ") for p in phrases[langs == lang]]
+                slots = _slots([_hashes(lang, [w[i] for w in words]) for i in range(size)])
+                yield pa.RecordBatch.from_arrays([pa.array(slots)], ["slot"])
 
     slots = counts.select("lang", "phrase").mapInArrow(run, "slot long")
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
@@ -102,42 +106,45 @@ def frequent_filter(counts: DataFrame) -> np.ndarray:
     return bits
 
 
+def count_inside(lang: str, chunks: list[bytes], times: np.ndarray, size: int, shared: int, shorter: np.ndarray | None) -> tuple[list[bytes], np.ndarray]:
+    """The distinct phrases of ``size`` words in some chunks of one language, and how often they occur."""
+    split = [c.split() for c in chunks]
+    words = list(chain.from_iterable(split))
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    goes_on = np.fromiter((c.endswith(GOES_ON) for c in chunks), bool, len(chunks))
+    within = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    starts = np.flatnonzero(within < np.repeat(lengths - np.where(goes_on, shared, size - 1), lengths))
+    if size > 1 and len(starts):
+        hashes = _hashes(lang, list(number))[ids]
+        parts = len(words) - size + 2
+        slots = _slots([hashes[i : i + parts] for i in range(size - 1)])
+        frequent = (shorter[slots >> 6] >> (slots & 63) & 1).astype(bool)
+        starts = starts[frequent[starts] & frequent[starts + 1]]
+    keys = ids[starts]
+    for i in range(1, size):
+        keys = np.unique(keys * len(number) + ids[starts + i], return_inverse=True)[1]
+    _, first, phrase = np.unique(keys, return_index=True, return_inverse=True)
+    counts = np.zeros(len(first), np.int64)
+    np.add.at(counts, phrase, np.repeat(times, lengths)[starts])
+    return [b" ".join(words[at : at + size]) for at in starts[first].tolist()], counts
+
+
 def phrase_counts(chunks: DataFrame, size: int, shared: int, shorter: np.ndarray | None) -> DataFrame:
     """``(lang, phrase, n)`` for phrases of ``size`` words whose two parts of one word less pass the filter ``shorter``."""
     known = chunks.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value
-        seen: dict[tuple[str, bytes], bool] = {}
-
-        def frequent(lang: str, phrase: bytes) -> bool:
-            key = lang, phrase
-            if (told := seen.get(key)) is None:
-                if len(seen) > HELD:
-                    seen.clear()
-                slot = _slot(lang, phrase)
-                told = seen[key] = bool(int(bits[slot >> 6]) >> (slot & 63) & 1)
-            return told
-
-        def count(lang: str, chunk: bytes, n: int, held: Counter) -> None:
-            words = chunk.split()
-            starts = len(words) - (shared if chunk.endswith(GOES_ON) else size - 1)
-            if size == 1:
-                for word in words[:starts]:
-                    held[word] += n
-                return
-            parts = [b" ".join(words[i : i + size - 1]) for i in range(starts + 1)] if starts > 0 else []
-            fine = [frequent(lang, p) for p in parts]
-            for i in range(len(parts) - 1):
-                if fine[i] and fine[i + 1]:
-                    held[parts[i] + b" " + words[i + size - 1]] += n
-
-        def rows():
-            for batch in batches:
-                for lang, chunk, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "chunk", "n"))):
-                    yield lang, lambda held, lang=lang, chunk=chunk, n=n: count(lang, chunk, n, held)
-
-        return _tally(rows(), ["lang", "phrase", "n"], pa.string())
+        for batch in batches:
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            every, times = np.array(batch.column("chunk").to_pylist(), object), batch.column("n").to_numpy()
+            for lang in sorted(set(langs)):
+                own = langs == lang
+                phrases, counts = count_inside(lang, every[own].tolist(), times[own], size, shared, known.value)
+                columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
     return chunks.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -158,7 +165,7 @@ def collocations(
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = [words.where(F.col("n") >= least)]
     for size in range(2, max_words + 1):
-        counts = phrase_counts(chunks, size, shared, frequent_filter(frequent[-1]))
+        counts = phrase_counts(chunks, size, shared, frequent_filter(frequent[-1], size - 1))
         frequent.append(materialised(counts.where(F.col("n") >= least), "phrase-counts"))
     every = frequent[0]
     for more in frequent[1:]:
