@@ -5,6 +5,9 @@ clean examples apart. The nearest examples by exact cosine come from an inverted
 whose examples lie in blocks: each term knows its largest weight in each block, which
 bounds the cosine of every example there, so blocks that can't hold a nearer one are
 skipped. Nearer examples count for more, and the overall share of toxic examples counts as one more vote.
+
+An example never votes on its own text. So the examples' own votes show how often a given vote means toxic, and
+a rising curve through them turns votes into likelihoods.
 """
 
 from __future__ import annotations
@@ -18,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxmart.llm.common import materialised, row_key, runs, text_batches
+from fxmart.llm.common import document_counts, materialised, row_key, runs, text_batches
 
 TERM = re.compile(r"[^\W\d_]+")
 #: The classifier learns from at most this many labelled documents, a seeded random sample.
 MAX_EXAMPLES = 20_000
 NEIGHBOURS = 15
+#: The curve that leaves votes unchanged.
+AS_IT_IS = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 BLOCK = 64
 
 
@@ -64,7 +69,7 @@ def telling_terms(examples: DataFrame) -> tuple[list[str], float]:
 
 
 def term_vectors(documents: DataFrame, terms: list[str]) -> DataFrame:
-    """``(doc_id, row_key, terms, counts)`` for every row: which of ``terms`` the whole text holds, by number, and how often."""
+    """``(doc_id, row_key, text_key, terms, counts)`` for every row: which of ``terms`` the whole text holds, by number, and how often."""
     number = {t: i for i, t in enumerate(terms)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,10 +80,11 @@ def term_vectors(documents: DataFrame, terms: list[str]) -> DataFrame:
                     held.append(sorted(Counter(filter(number.__contains__, terms_of(text))).items(), key=lambda x: number[x[0]]))
             found = pa.array([[number[t] for t, _ in h] for h in held], pa.list_(pa.int32()))
             counts = pa.array([[c for _, c in h] for h in held], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], found, counts], ["doc_id", "row_key", "terms", "counts"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found, counts], ["doc_id", "row_key", "text_key", "terms", "counts"])
 
-    rows = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), "text")
-    return materialised(rows.mapInArrow(run, "doc_id long, row_key long, terms array<int>, counts array<int>"), "term-vectors")
+    rows = documents.select("doc_id", row_key("doc_id", "text").alias("row_key"), row_key("text").alias("text_key"), "text")
+    columns = "doc_id long, row_key long, text_key long, terms array<int>, counts array<int>"
+    return materialised(rows.mapInArrow(run, columns), "term-vectors")
 
 
 class BlockMaxIndex:
@@ -132,6 +138,23 @@ def _spread(first: np.ndarray, end: np.ndarray, weights: np.ndarray) -> tuple[np
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(weights, sizes)
 
 
+def fitted_curve(votes: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """How likely toxic is at each vote, never falling: the mean votes and the likelihoods of groups of examples.
+
+    Neighbouring groups merge while the one with higher votes holds a smaller share of toxic examples (isotonic
+    regression). ``prior`` counts as one more example in each, so that few examples don't look certain.
+    """
+    groups: list[tuple[float, float, int]] = []
+    for vote, is_toxic in sorted(zip(votes.tolist(), toxic.tolist())):
+        total, bad, n = vote, float(is_toxic), 1
+        while groups and (groups[-1][1] * n >= bad * groups[-1][2] or groups[-1][0] * n >= total * groups[-1][2]):
+            last = groups.pop()
+            total, bad, n = total + last[0], bad + last[1], n + last[2]
+        groups.append((total, bad, n))
+    total, bad, n = (np.array(x, float) for x in zip(*groups))
+    return total / n, np.maximum.accumulate((bad + prior) / (n + 1))
+
+
 def toxicity_scores(
     documents: DataFrame, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
@@ -139,8 +162,8 @@ def toxicity_scores(
 
     ``labelled(doc_id, toxic)`` names the documents to learn from; contradicting labels
     count as toxic, null ones not at all. ``score`` is the likelihood of toxic, 0 to 1;
-    ``evidence`` holds the ids of the nearest labelled documents. Texts without any telling term, empty
-    and null ones included, get the share of toxic examples (0 without examples) and no evidence.
+    ``evidence`` holds the ids of the nearest labelled documents with another text. Texts without any telling term, empty
+    and null ones included, have no evidence and are judged by the share of toxic examples (0 without examples). Repeated rows each get a row.
 
     The model is bounded by the terms of ``max_examples`` texts, and so is what goes to the
     driver and the executors; term frequencies are those of all documents.
@@ -154,37 +177,53 @@ def toxicity_scores(
     examples = examples.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("same")
     terms, prior = telling_terms(examples)
     vectors = term_vectors(texts, terms)
-    seen = {r["term"]: r["n"] for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    rarity = np.log((vectors.count() + 1) / (np.array([seen.get(i, 0) for i in range(len(terms))]) + 1)) + 1
+    rarity = np.log((vectors.count() + 1) / (document_counts(vectors, len(terms)) + 1)) + 1
 
     def weigh(found, counts) -> tuple[np.ndarray, np.ndarray]:
         numbers = np.asarray(found, np.int64)
         weights = (1 + np.log(np.asarray(counts, float))) * rarity[numbers]
         return numbers, weights / np.sqrt(weights @ weights)
 
-    known = vectors.where("size(terms) > 0").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    index = BlockMaxIndex([weigh(r["terms"], r["counts"]) for r in known], len(terms))
-    ids, toxic = np.array([r["doc_id"] for r in known], np.int64), np.array([r["toxic"] for r in known], float)
-    shared = spark.sparkContext.broadcast((index, ids, toxic, rarity))
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, ids, toxic, _ = shared.value
-        for batch in batches:
-            scores, evidence = [], []
-            for found, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                near, cosines = index.nearest(*weigh(found, counts), neighbours) if found else (np.zeros(0, np.int64), np.zeros(0))
-                votes = cosines**2
-                scores.append(float((votes @ toxic[near] + prior) / (votes.sum() + 1)))
-                evidence.append(ids[near].tolist())
-            columns = [*batch.columns[:2], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "score", "evidence"])
-
-    return vectors.mapInArrow(vote, "doc_id long, row_key long, score double, evidence array<long>")
+    known = vectors.join(F.broadcast(sample), "doc_id")
+    # Equal texts make one example, so no more than one has to stand back for a text of its own.
+    known = known.groupBy("text_key").agg(*[F.min_by(c, F.struct("doc_id", "row_key")).alias(c) for c in ("doc_id", "terms", "counts")], F.max("toxic").alias("toxic"))
+    known = materialised(known, "known")
+    rows = known.orderBy("doc_id", "text_key").collect()
+    labels = {r["text_key"]: r["toxic"] for r in rows}
+    rows = [r for r in rows if r["terms"]]
+    index = BlockMaxIndex([weigh(r["terms"], r["counts"]) for r in rows], len(terms))
+    ids, keys, toxic = (np.array([r[c] for r in rows], np.int64) for c in ("doc_id", "text_key", "toxic"))
+
+    def voter(curve: tuple[np.ndarray, np.ndarray]):
+        shared = spark.sparkContext.broadcast((index, ids, keys, toxic, rarity, curve))
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index, ids, keys, toxic, _, curve = shared.value
+            for batch in batches:
+                scores, evidence = [], []
+                for found, counts, own in zip(*(batch.column(c).to_pylist() for c in ("terms", "counts", "text_key"))):
+                    near, cosines = index.nearest(*weigh(found, counts), neighbours + 1) if found else (np.zeros(0, np.int64), np.zeros(0))
+                    others = np.flatnonzero(keys[near] != own)[:neighbours]
+                    near, votes = near[others], cosines[others] ** 2
+                    scores.append(float(np.interp((votes @ toxic[near] + prior) / (votes.sum() + 1), *curve)))
+                    evidence.append(ids[near].tolist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("row_key"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                    ["doc_id", "row_key", "score", "evidence"],
+                )
+
+        return vote
+
+    columns = "doc_id long, row_key long, score double, evidence array<long>"
+    asked = known.select("doc_id", F.col("text_key").alias("row_key"), "text_key", "terms", "counts")
+    votes = asked.mapInArrow(voter(AS_IT_IS), columns).select("row_key", "score").collect()
+    curve = fitted_curve(np.array([r["score"] for r in votes]), np.array([labels[r["row_key"]] for r in votes]), prior) if votes else AS_IT_IS
+    return vectors.mapInArrow(voter(curve), columns)
 
 
 def drop_toxic(documents: DataFrame, labelled: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``documents`` without those that score ``limit`` or more, all columns unchanged."""
+    """``documents`` without those that score ``limit`` or more, all columns unchanged; rows with equal id and text stay or go together."""
     rejected = toxicity_scores(documents, labelled).where(F.col("score") >= limit).select("row_key").distinct()
     key = row_key(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = documents.select(key.alias("row_key"), F.struct(*documents.columns).alias("row"))
+    rows = documents.select(key.alias("row_key"), F.struct(*[f"`{c}`" for c in documents.columns]).alias("row"))
     return rows.join(rejected, "row_key", "left_anti").select("row.*")
