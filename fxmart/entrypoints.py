@@ -250,6 +250,16 @@ def daily_type_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_type_volume(_tx(spark, folder), _rates(spark, folder))
 
 
+def sender_retention_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the senders who started in a month came back in each later one."""
+    return reports.sender_retention_monthly(_tx(spark, folder))
+
+
+def country_volume_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly converted volume, operations and senders per country of origin."""
+    return reports.country_volume_monthly(_tx(spark, folder), _rates(spark, folder))
+
+
 def late_arrivals_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that reached the source too late for their day's extract, per transaction day."""
     return reports.late_arrivals_daily(read_table(spark, folder, "transfer_arrivals"))

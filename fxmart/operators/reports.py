@@ -552,3 +552,33 @@ def quarantine_report(tx: DataFrame, rates: DataFrame) -> DataFrame:
     transfers = rejected_rows(tx, TRANSFERS).select(F.lit("transfers").alias("source_table"), "load_day", "reason")
     quotes = rejected_rows(rates, RATES).select(F.lit("currencies").alias("source_table"), "load_day", "reason").replace({"self_pair": "same_currency"}, subset="reason")
     return transfers.unionByName(quotes).groupBy("source_table", "load_day", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def sender_retention_monthly(tx: DataFrame) -> DataFrame:
+    """Per month in which senders were first active, how many of them were active in each month since.
+
+    Every month up to the last active one of all senders has a row, also if nobody came back.
+    """
+    active = eligible_rows(tx).select("account_number_from", F.trunc("day", "month").alias("month")).distinct()
+    first = active.groupBy("account_number_from").agg(F.min("month").alias("cohort_month"))
+    seen = active.join(first, "account_number_from").groupBy("cohort_month", "month").agg(F.count("*").alias("active"))
+    # One row per pair of months from here on.
+    last = seen.agg(F.max("month").alias("last_month"))
+    cohorts = seen.where("month = cohort_month").select("cohort_month", F.col("active").alias("cohort_size")).join(F.broadcast(last))
+    months = F.explode(F.sequence("cohort_month", "last_month", F.expr("interval 1 month"))).alias("month")
+    every = cohorts.select("cohort_month", months, "cohort_size").join(seen, ["cohort_month", "month"], "left")
+    returned = F.coalesce("active", F.lit(0))
+    share = F.round(returned.cast("decimal(20,0)") / F.col("cohort_size").cast("decimal(20,0)"), 4).cast("decimal(5,4)")
+    return every.select("cohort_month", "month", "cohort_size", returned.cast("long").alias("active_senders"), share.alias("retention"))
+
+
+def country_volume_monthly(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Converted volume, operations and senders per month and country, whatever the country's case and outer spaces."""
+    rows = with_rate(eligible_rows(tx), usd_rates(rates))
+    country = F.lower(F.trim("country"))
+    rows = rows.select(F.trunc("day", "month").alias("month"), F.when(country != "", country).alias("country"), "amount", "rate", "operation_id", "account_number_from")
+    return rows.groupBy("month", "country").agg(
+        F.sum(F.col("amount") * F.col("rate")).cast("decimal(38,3)").alias("amount_total"),
+        F.count_distinct("operation_id").alias("cnt_transactions"),
+        F.count_distinct("account_number_from").alias("cnt_senders"),
+    )
