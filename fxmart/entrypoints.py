@@ -42,6 +42,7 @@ ARRIVALS_FIRST, ARRIVALS_END = dt.date(2023, 7, 10), dt.date(2023, 7, 24)
 EMPTY_DAY = dt.date(2022, 9, 30)
 CLEAR_DAY = dt.date(2023, 5, 1)
 TIER_AS_OF = dt.date(2024, 9, 30)
+TIERS_BEFORE, TIERS_AFTER = dt.date(2023, 9, 30), dt.date(2024, 1, 31)
 MONTH_FIRST, MONTH_LAST = dt.date(2023, 7, 1), dt.date(2023, 7, 31)
 RATES_MONTH_FIRST, RATES_MONTH_LAST = dt.date(2023, 12, 1), dt.date(2023, 12, 31)
 SPAN_FIRST, SPAN_LAST = dt.date(2022, 10, 1), dt.date(2024, 9, 30)
@@ -514,6 +515,15 @@ def compact_tiers(spark: SparkSession, folder: str, as_of: dt.date | str = TIER_
     return compaction.tier_summary(copy)
 
 
+def advance_tiers(
+    spark: SparkSession, folder: str, as_of: dt.date | str = TIERS_BEFORE, later: dt.date | str = TIERS_AFTER
+) -> DataFrame:
+    """Which tiers of a tiered copy of staged transfers change when it moves on to a later date."""
+    copy = compaction.TieredCopy(spark, fresh_folder(spark, "tiers"))
+    copy.start(read_table(spark, folder, "staged_transfers"), as_of)
+    return copy.advance(later)
+
+
 def restart_after_stop(spark: SparkSession, folder: str, day: dt.date | str = INGEST_DAY) -> DataFrame:
     """The mart after a daily ingest and refresh that stopped midway was started again.
 

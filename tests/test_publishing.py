@@ -10,7 +10,7 @@ import pytest
 
 from fxmart import entrypoints as ep
 from fxmart.operators import metrics
-from fxmart.plans import chargebacks, ingest, mart, setup
+from fxmart.plans import chargebacks, compaction, ingest, mart, setup
 from fxmart.session import fresh_folder
 from fxmart.sources.versions import VersionError
 from fxmart.sources.warehouse import MART_TABLE, STAGED_TRANSFERS, Warehouse
@@ -108,3 +108,23 @@ def test_set_up_refuses_tables_that_exist(spark):
     stored = wh.read(STAGED_TRANSFERS).select(*TRANSFER_COLUMNS)
     assert rows_of(metrics.global_metrics(stored, rates(spark, []))) == rows_of(wh.read(MART_TABLE).select(*MART_COLUMNS))
     assert stored.count() == 1
+
+
+def test_moving_tiers_on_keeps_rows_and_unchanged_files(spark):
+    start = transfers(spark, [tx_row(f"{m}-{d}", when=f"2023-{m:02}-{d:02} 10:00:00") for m in (1, 2, 5, 6) for d in (1, 2)])
+    copy = compaction.TieredCopy(spark, fresh_folder(spark, "tiers"))
+    copy.start(start, "2023-06-30")
+    before = copy.record()
+    changes = {str(r.tier): (r.change, r.rows_before, r.rows_after) for r in copy.advance("2023-08-31").collect()}
+    assert changes == {
+        "2023-01-01": ("kept", 2, 2),
+        "2023-02-01": ("kept", 2, 2),
+        "2023-05-01": ("written", 1, 2),
+        "2023-05-02": ("removed", 1, 0),
+        "2023-06-01": ("kept", 1, 1),
+        "2023-06-02": ("kept", 1, 1),
+    }
+    after = copy.record()
+    assert all(after[tier]["path"] == before[tier]["path"] for tier, (change, _, _) in changes.items() if change == "kept")
+    assert rows_of(copy.read().drop("day")) == rows_of(start)
+    assert {r.change for r in copy.advance("2023-08-31").collect()} == {"kept"}
