@@ -281,6 +281,10 @@ class Warehouse:
         literal = "'" + load_name.replace("\\", "\\\\").replace("'", "\\'") + "'"
         self._insert(table, df, "overwrite", ("load_name", literal))
 
+    def replace_batch(self, table: str, batch_id: int, df: DataFrame) -> None:
+        """Replace what one micro-batch has in a table partitioned by ``batch_id``; ``df`` must be small and not read the table."""
+        self._insert(table, df.coalesce(1), "overwrite", ("batch_id", f"{int(batch_id)}L"))
+
     def append_partitions(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to their partitions, whatever the table's partition columns."""
         parts = [p.strip() for p in (self.partitions.get(table) or "").split(",") if p.strip()]

@@ -1,83 +1,116 @@
 """Keeping the daily mart current while transfers arrive as a stream.
 
-Each micro-batch appends its distinct eligible rows to the arrivals,
-partitioned by day (a re-run batch appends copies, which the recomputation's
-de-duplication ignores), then recomputes
-the mart rows of every day it touched from all eligible arrivals of those
-days and the static rates. No row is ever dropped for being late: a row for
-an old day simply makes that day be recomputed. Once all rows have arrived
-the mart equals the batch mart over the whole table.
+The mart counts distinct rows, operations and senders, so a micro-batch may only add what no earlier
+one had. The stream turns every eligible row into three keys of its day and currency: the whole row, its
+operation and its sender. Keys seen before are held in the query's state, kept on disk with its
+checkpoint, and only new ones pass. What a batch adds is then a few small sums, stored as a partition of
+its own; arrivals are neither kept nor read again. A batch that runs again after a restart
+meets the state it met before and replaces its partition.
+
+No row is dropped for being late, so the state holds every key for good: it grows with the distinct
+rows, spread over the shuffle partitions. Rates are applied when the mart is read. Once all
+rows have arrived the mart equals the batch mart over the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fxmart.functions.predicates import is_eligible
 from fxmart.functions.timefn import day_of
-from fxmart.operators.metrics import aggregate_wide, converted_rows, finish_metrics
-from fxmart.plans.ingest import batch_days
+from fxmart.operators.metrics import finish_metrics
+from fxmart.operators.rates import usd_rates, with_rate
 from fxmart.plans.runs import RunFolder
 from fxmart.sources.warehouse import Warehouse
-from fxmart.specs import MART_COLUMNS, TRANSFER_COLUMNS, TRANSFERS, TableSpec
-
-LIVE_MART = "live_mart"
-ELIGIBLE_ARRIVALS = "arrivals_eligible"
-
-LIVE_MART_SPEC = TableSpec(
-    name=LIVE_MART,
-    schema=T.StructType(
-        [
-            T.StructField("date_update", T.TimestampNTZType()),
-            T.StructField("currency_from", T.IntegerType()),
-            T.StructField("amount_total", T.DecimalType(16, 2)),
-            T.StructField("cnt_transactions", T.LongType()),
-            T.StructField("avg_transactions_per_account", T.DecimalType(16, 2)),
-            T.StructField("cnt_accounts_make_transactions", T.LongType()),
-        ]
-    ),
-    key=("date_update", "currency_from"),
-    time_col="date_update",
-    spread_by=("date_update", "currency_from"),
+from fxmart.specs import TRANSFER_COLUMNS
+
+ADDITIONS = "live_mart_additions"
+ADDITIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("currency_code", T.IntegerType()),
+        T.StructField("amount", T.DecimalType(28, 0)),
+        T.StructField("cnt", T.LongType()),
+        T.StructField("senders", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
+#: Every so many batches, a batch's partition takes over the sums of all before it, so readers never open more than these.
+FOLD_EVERY = 100
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare_live_mart(wh: Warehouse) -> None:
-    """Register the live mart and its arrivals table."""
-    arrivals = T.StructType(
-        TRANSFERS.schema.fields + [T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+    """Register the table of what each batch added."""
+    wh.register(ADDITIONS, ADDITIONS_SCHEMA, "batch_id")
+
+
+def mart_keys(transfers: DataFrame) -> DataFrame:
+    """``(day, currency_code, kind, key, amount)``: what each eligible row may add to the mart; only whole rows carry an amount."""
+    rows = transfers.select(*TRANSFER_COLUMNS).where(is_eligible())
+    whole = F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in TRANSFER_COLUMNS])))
+    none = F.lit(None).cast("long")
+    keys = F.array(
+        F.struct(F.lit("row").alias("kind"), whole.alias("key"), F.col("amount").cast("long").alias("amount")),
+        F.struct(F.lit("operation").alias("kind"), F.col("operation_id").alias("key"), none.alias("amount")),
+        F.struct(F.lit("sender").alias("kind"), F.col("account_number_from").cast("string").alias("key"), none.alias("amount")),
     )
-    wh.register(ELIGIBLE_ARRIVALS, arrivals, "day")
-    wh.register(LIVE_MART, T.StructType(LIVE_MART_SPEC.schema.fields + [T.StructField("day", T.DateType())]), "day")
-    wh.register_day_table(LIVE_MART, LIVE_MART_SPEC)
+    return rows.select(day_of("transaction_dt").alias("day"), "currency_code", F.inline(keys)).where("key is not null")
+
 
+def _sums(additions: DataFrame) -> DataFrame:
+    totals = [F.sum(c).cast(ADDITIONS_SCHEMA[c].dataType).alias(c) for c in ("amount", "cnt", "senders")]
+    return additions.groupBy("day", "currency_code").agg(*totals)
 
-def handle_batch(wh: Warehouse, rates: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the live mart; safe to run again for the same ``batch_id``."""
-    eligible = batch.select(*TRANSFER_COLUMNS).where(is_eligible()).distinct()
-    eligible = eligible.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("day", day_of("transaction_dt"))
+
+def _since_fold(wh: Warehouse, session: SparkSession, last: int) -> DataFrame:
+    """What the batches up to ``last`` added, from the latest one on that holds the sums of those before it."""
+    first = last // FOLD_EVERY * FOLD_EVERY
+    return session.table(wh.name(ADDITIONS)).where(F.col("batch_id").between(first, last))
+
+
+def handle_batch(wh: Warehouse, new_keys: DataFrame, batch_id: int) -> None:
+    """Store what the new keys of one micro-batch add to the mart; safe to run again for the same ``batch_id``."""
+    added = new_keys.select(
+        "day",
+        "currency_code",
+        F.col("amount").cast("decimal(19,0)").alias("amount"),
+        (F.col("kind") == "operation").cast("long").alias("cnt"),
+        (F.col("kind") == "sender").cast("long").alias("senders"),
+    )
+    added = _sums(added)
+    if batch_id and batch_id % FOLD_EVERY == 0:
+        added = _sums(added.unionByName(_since_fold(wh, new_keys.sparkSession, batch_id - 1).drop("batch_id")))
     run = RunFolder(wh.spark, wh.namespace, f"live-mart-{batch_id}")
-    eligible = run.write("eligible", eligible)
-    wh.append_partitions(ELIGIBLE_ARRIVALS, eligible)
-    days = batch_days(eligible)
-    if days:
-        rows = wh.read(ELIGIBLE_ARRIVALS, days).select(*TRANSFER_COLUMNS)
-        mart = finish_metrics(aggregate_wide(converted_rows(rows, rates, "keep", days[0], days[-1])))
-        mart = mart.withColumn("day", F.to_date("date_update"))
-        wh.overwrite_days(LIVE_MART, run.write("mart", mart.select(*MART_COLUMNS, "day")))
+    wh.replace_batch(ADDITIONS, batch_id, run.write("added", added))
     run.release()
 
 
-def start_live_mart(
-    wh: Warehouse, transfers: DataFrame, rates: DataFrame, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def live_metrics(wh: Warehouse, rates: DataFrame) -> DataFrame:
+    """The mart of all rows that have arrived so far, converted with ``rates``."""
+    batches = wh.spark.sql(f"SHOW PARTITIONS {wh.name(ADDITIONS)}").collect()
+    last = max((int(r[0].removeprefix("batch_id=")) for r in batches), default=0)
+    sums = with_rate(_sums(_since_fold(wh, wh.spark, last)), usd_rates(rates))
+    # One rate holds for a day and currency, so converting the sum equals adding up converted amounts.
+    return finish_metrics(sums.withColumn("total", F.col("amount") * F.col("rate")))
+
+
+def start_live_mart(wh: Warehouse, transfers: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the live mart from the streaming DataFrame ``transfers``."""
-    writer = transfers.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: handle_batch(wh, rates, df, batch_id)
+    new_keys = mart_keys(transfers).dropDuplicates(["day", "currency_code", "kind", "key"])
+    writer = new_keys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: handle_batch(wh, df, batch_id)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = wh.spark.conf.get(setting)
+    wh.spark.conf.set(setting, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        wh.spark.conf.set(setting, before)

@@ -10,7 +10,7 @@ from fxmart.plans import ingest
 from fxmart.session import fresh_folder
 from fxmart.sources import landed
 from fxmart.sources.warehouse import STAGED_TRANSFERS, Warehouse
-from fxmart.specs import LANDED_LINES_SCHEMA, MART_COLUMNS, TRANSFER_COLUMNS, TRANSFERS_SCHEMA
+from fxmart.specs import LANDED_LINES_SCHEMA, TRANSFER_COLUMNS, TRANSFERS_SCHEMA
 from fxmart.streaming import landed_files, live_mart, upserts
 from tests.rows import rates, transfers, tx_row
 
@@ -67,16 +67,40 @@ def test_stream_upsert_equals_one_load(spark):
     assert ("a", 3) in amounts and ("b", 9) in amounts
 
 
-def test_live_mart_equals_batch_mart(spark):
-    inbox = fresh_folder(spark, "inbox")
-    _deliver(spark, ARRIVALS, inbox)
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_live_mart_equals_batch_mart(spark, monkeypatch):
+    monkeypatch.setattr(live_mart, "FOLD_EVERY", 2)
     rate_rows = rates(spark, [("2022-10-01 00:00:00", 430, 420, "1.500")])
+    wh, inbox, checkpoint = new_wh(spark), fresh_folder(spark, "inbox"), fresh_folder(spark, "checkpoint")
+    live_mart.prepare_live_mart(wh)
+    assert live_mart.live_metrics(wh, rate_rows).isEmpty()
+    # Made-up later arrivals: a repeated row, a known operation from a new sender, nulls, and an old day again.
+    later = [
+        tx_row("a", amount=3, when="2022-10-01 10:00:00.400"),
+        tx_row("a", frm=7, amount=None, when="2022-10-01 12:00:00"),
+        tx_row(None, cur=None, amount=4, when="2022-10-01 12:00:00"),
+        tx_row("old", amount=51, when="2022-09-01 08:00:00.000001"),
+        tx_row("open", status="queued"),
+    ]
+    arrived = []
+    for wave in (ARRIVALS, later):
+        _deliver(spark, wave, os.path.join(inbox, f"wave={len(arrived)}"))
+        arrived += wave
+        live_mart.start_live_mart(wh, _stream(spark, inbox), checkpoint).awaitTermination()
+        assert _rows(live_mart.live_metrics(wh, rate_rows)) == _rows(global_metrics(transfers(spark, arrived), rate_rows))
+
+
+def test_live_batch_run_again_counts_once(spark):
     wh = new_wh(spark)
     live_mart.prepare_live_mart(wh)
-    live_mart.start_live_mart(wh, _stream(spark, inbox), rate_rows, fresh_folder(spark, "checkpoint")).awaitTermination()
-    got = sorted(map(tuple, wh.read(live_mart.LIVE_MART).select(*MART_COLUMNS).collect()), key=str)
-    want = sorted(map(tuple, global_metrics(transfers(spark, ARRIVALS), rate_rows).collect()), key=str)
-    assert got == want
+    rate_rows = rates(spark, [])
+    keys = live_mart.mart_keys(transfers(spark, ARRIVALS)).distinct()
+    for _ in range(2):
+        live_mart.handle_batch(wh, keys, 3)
+    assert _rows(live_mart.live_metrics(wh, rate_rows)) == _rows(global_metrics(transfers(spark, ARRIVALS), rate_rows))
 
 
 def test_landed_files_are_parsed_once(spark):
