@@ -33,6 +33,8 @@ GOES_ON = b"\n"
 #: Counts a task holds before passing them on.
 HELD = 200_000
 FILTER_BITS = 1 << 26
+#: Bytes of chunks whose phrases are counted together.
+COUNTED_BYTES = 1 << 23
 
 
 def chunks_of(text: bytes, shared: int) -> Iterator[bytes]:
@@ -132,12 +134,24 @@ def count_inside(lang: str, chunks: list[bytes], times: np.ndarray, size: int, s
     return [b" ".join(words[at : at + size]) for at in starts[first].tolist()], counts
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined until they hold ``COUNTED_BYTES``, so that a phrase is passed on less often."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= COUNTED_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def phrase_counts(chunks: DataFrame, size: int, shared: int, shorter: np.ndarray | None) -> DataFrame:
     """``(lang, phrase, n)`` for phrases of ``size`` words whose two parts of one word less pass the filter ``shorter``."""
     known = chunks.sparkSession.sparkContext.broadcast(shorter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _together(batches):
             langs = np.array(batch.column("lang").to_pylist(), object)
             every, times = np.array(batch.column("chunk").to_pylist(), object), batch.column("n").to_numpy()
             for lang in sorted(set(langs)):
