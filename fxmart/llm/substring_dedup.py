@@ -235,7 +235,7 @@ def _labelled(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _surroundings(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """``(key, place, anchor, lone, before, behind)`` for the first of each of the ``anchors``' different surroundings."""
     wanted = anchors.where("open and first").groupBy("key").agg(
-        F.collect_list(F.struct("place", "anchor", (F.col("copies") == 1).alias("lone"))).alias("wanted")
+        F.collect_set(F.struct("place", "anchor", (F.col("copies") == 1).alias("lone"))).alias("wanted")
     )
     return texts.join(wanted, "key").select("key", "text", "wanted").mapInArrow(
         _cut, "key long, place long, anchor long, lone boolean, before binary, behind binary"
@@ -284,7 +284,8 @@ def remove_repeated_bytes(documents: DataFrame, group_rows: int = GROUP_ROWS) ->
         spans = spans.unionByName(_counted(materialised(_surroundings(texts, common), "common-anchors")))
     whole = alike.select("key", "place").unionByName(mixed.where("copies > 1").select("key", "place"))
     whole = whole.select("key", (F.col("place") - REACH).cast("long").alias("start"), (F.col("place") + LENGTH).cast("long").alias("stop"))
-    spans = whole.unionByName(spans).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    # Repeated rows share a key and name the same spans.
+    spans = whole.unionByName(spans).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
