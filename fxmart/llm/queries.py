@@ -25,6 +25,7 @@ from fxmart.llm import (
     toxicity,
     url_reputation,
 )
+from fxmart.llm.common import materialised
 
 #: Pages of these hosts and paths are blocked or allowed whatever their host's reputation.
 URL_RULES = (
@@ -33,6 +34,8 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+#: What a bad page that passes costs, in good pages blocked: pages are plentiful, bad ones have to be found again later.
+PASSED_BAD = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +63,7 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the verdict of the rules or, where none fits, of its host's reputation.
 
     A page counts as bad if the document it shows, whose number its path carries, is labelled toxic or of low quality.
+    How bad a host has to be is learnt by judging a fifth of the labelled pages by the others.
     """
     pages = _table(spark, folder, "pages")
     host, path = url_reputation.url_parts(F.col("url"))
@@ -67,8 +71,10 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.greatest(F.col("toxic").cast("int"), 1 - F.col("quality").cast("int"))
     labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
     rules = spark.createDataFrame(URL_RULES, "rule_host string, rule_path string, rule_verdict string")
-    judged = url_reputation.judge_urls(pages, shown.join(labels, "doc_id").select("host", "bad"), rules)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    labelled = materialised(shown.join(labels, "doc_id"), "labelled-pages")
+    checked = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    limit = url_reputation.limit_by_costs(labelled.where(~checked), labelled.where(checked), PASSED_BAD, 1)
+    return url_reputation.judge_urls(pages, labelled.select("host", "bad"), rules, limit)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxmart.llm.common import materialised
+
 #: Second-level labels that, before a two-letter country code, belong to the public suffix.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 
@@ -74,6 +76,24 @@ def host_reputation(hosts: DataFrame, labelled: DataFrame, z: float = 1.645) ->
     return tree.select("host", "bad_rate", F.greatest(F.lit(0.0), mean - F.lit(z) * deviation).alias("bad_at_least"))
 
 
+def limit_by_costs(labelled: DataFrame, checked: DataFrame, passed_bad: float, lost_good: float) -> float:
+    """The limit for ``bad_at_least`` with the least costly verdicts on the pages of ``checked(host, bad)``.
+
+    Hosts are judged by the other pages, ``labelled(host, bad)``. A bad page that passes costs ``passed_bad``, a good
+    one that is blocked ``lost_good``. Limits are whole hundredths; of equally good ones the highest is taken, so where
+    reputations tell nothing, or there are no labels, nothing is blocked.
+    """
+    checked = checked.where("bad is not null")
+    known = host_reputation(checked.select("host").distinct(), labelled)
+    step = F.ceil(F.col("bad_at_least") * 100).cast("int").alias("step")
+    steps = checked.join(known, "host").groupBy(step).agg(F.count("*").alias("n"), F.sum("bad").alias("bad")).collect()
+
+    def cost(limit: int) -> float:
+        return sum(lost_good * (r["n"] - r["bad"]) if r["step"] > limit else passed_bad * r["bad"] for r in steps)
+
+    return min(range(101), key=lambda limit: (cost(limit), -limit)) / 100
+
+
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: DataFrame, max_bad: float = 0.5) -> DataFrame:
     """Allow or block every page.
 
@@ -83,9 +103,10 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: DataFrame, max_bad:
     longest wins. Without a rule a page is blocked if its host's rate of bad pages is
     above ``max_bad`` even at the lower bound. Pages without a host are allowed unless
     the overall rate is that high. Returns ``page_id``, ``host``, ``path``, ``rule``,
-    ``verdict`` and ``bad_at_least``, one row per input row.
+    ``verdict``, ``bad_rate`` and ``bad_at_least``, one row per input row, repeated rows included.
 
-    Rules and reputations are looked up once per distinct host.
+    Rules and reputations are looked up once per distinct host, and written before pages are
+    joined to them, so that Spark can split a host with very many pages.
     """
     host, path = url_parts(F.col("url").cast("string"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -96,12 +117,11 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: DataFrame, max_bad:
     fitting = fitting.groupBy("host").agg(
         F.collect_set(F.struct(F.concat("rule_host", "rule_path").alias("rule"), "rule_path", "rule_verdict")).alias("rules")
     )
-    known = host_reputation(hosts, labelled).join(fitting, "host", "left")
+    known = materialised(host_reputation(hosts, labelled).join(fitting, "host", "left"), "hosts")
     judged = pages.join(known, "host", "left")
     open_rules = F.filter("rules", lambda r: F.startswith(F.col("path"), r["rule_path"]))
     ranked = F.transform(open_rules, lambda r: F.struct(F.length(r["rule"]).alias("length"), r["rule"].alias("rule"), r["rule_verdict"].alias("verdict")))
     judged = judged.withColumn("best", F.array_max(ranked))
     by_host = F.when(F.col("bad_at_least") > max_bad, "block").otherwise("allow")
-    return judged.select(
-        "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", by_host).alias("verdict"), "bad_at_least"
-    )
+    verdict = F.coalesce("best.verdict", by_host).alias("verdict")
+    return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"), verdict, "bad_rate", "bad_at_least")

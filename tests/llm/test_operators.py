@@ -334,6 +334,47 @@ def test_urls(spark):
     assert url_reputation.judge_urls(pages.limit(0), labelled.limit(0), rules).count() == 0
 
 
+def test_host_reputation_equals_a_plain_computation(spark):
+    rnd = random.Random(5)
+    hosts = [f"{h}.{d}.{s}" for s in ("com", "net") for d in ("one", "two", "three") for h in ("a", "b", "c")]
+    rates = {h: rnd.random() for h in hosts}
+    labelled = [(h, int(rnd.random() < rates[h])) for h in hosts for _ in range(rnd.randint(1, 40))]
+
+    def strength(groups):
+        n, bad = (sum(g[i] for g in groups) for i in (0, 1))
+        p, k = bad / n, len(groups)
+        spread = sum(m * (b / m - p) ** 2 for m, b in groups)
+        alike = (spread - p * (1 - p) * (k - 1)) / (p * (1 - p) * (n - sum(m * m for m, _ in groups) / n - (k - 1)))
+        return min(max(1 / alike - 1, 1), 1e4) if alike > 0 else 1e4
+
+    expected = {h: (sum(b for _, b in labelled) + 1) / (len(labelled) + 2) for h in [*hosts, "new.one.com", "new.other.org"]}
+    for n_labels in (1, 2, 3):
+        counts = {}
+        for host, bad in labelled:
+            n, b = counts.get(name := ".".join(host.split(".")[-n_labels:]), (0, 0))
+            counts[name] = (n + 1, b + bad)
+        worth = strength(list(counts.values()))
+        for host, above in expected.items():
+            n, b = counts.get(".".join(host.split(".")[-n_labels:]), (0, 0))
+            expected[host] = (b + worth * above) / (n + worth)
+    labels = spark.createDataFrame(labelled, "host string, bad int")
+    found = url_reputation.host_reputation(spark.createDataFrame([(h,) for h in expected], "host string"), labels).collect()
+    assert {r.host: r.bad_rate for r in found} == pytest.approx(expected)
+
+    bounds = {r.host: r.bad_at_least for r in found}
+    costs = {k / 100: sum((1 - b) if bounds[h] > k / 100 else 4 * b for h, b in labelled) for k in range(101)}
+    limit = url_reputation.limit_by_costs(labels, labels, 4, 1)
+    assert costs[limit] == min(costs.values()) < sum(4 * b for _, b in labelled)
+    assert url_reputation.limit_by_costs(labels.limit(0), labels.limit(0), 4, 1) == 1
+
+
+def test_repeated_rows_name_their_spans_once(spark):
+    text = " ".join(str(i) for i in range(400))
+    rows = spark.createDataFrame([(1, text)] * 50 + [(2, "x" + text[:300])], "doc_id long, text string")
+    got = {(r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in substring_dedup.remove_repeated_bytes(rows).collect()}
+    assert got == {(1, len(text), 1, b""), (2, 300, 1, b"x")}
+
+
 def test_empty_tables(spark, tmp_path):
     docs = _documents(spark, ROWS).where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
