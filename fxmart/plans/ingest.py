@@ -144,6 +144,7 @@ def stage_load(
         "superseded_rows": outcomes.get(SUPERSEDED, 0),
         "updated_rows": updated,
         "inserted_rows": outcomes.get(KEPT, 0) - updated,
+        "replaced_rows": current.count(),
     }
     run.write("counts", spark.createDataFrame([counts]))
     run.write("merged", upsert(current, kept, key))
@@ -154,10 +155,12 @@ def publish_load(wh: Warehouse, kind: LoadKind, run: RunFolder, load_name: str)
     """Replace the touched staging days, quarantine rejects, log counts and release the run."""
     batch = run.load("batch")
     counts = run.load("counts").first().asDict()
-    wh.overwrite_days(kind.table, run.load("merged"))
+    merged = run.load("merged")
+    wh.overwrite_days(kind.table, merged)
     q_cols = [c for c in wh.columns(kind.quarantine) if c != "load_name"]
     wh.overwrite_load(kind.quarantine, load_name, batch.where(F.col("outcome") == REJECTED).select(*q_cols))
-    counts["rows_after"] = wh.count(kind.table)
+    # Only the touched days changed, so the rest isn't counted again.
+    counts["rows_after"] = counts["rows_before"] - counts["replaced_rows"] + merged.count()
     wh.log_load({**counts, "load_name": load_name, "table_name": kind.table})
     run.release()
     return {f: counts[f] for f in COUNT_FIELDS}
