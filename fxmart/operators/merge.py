@@ -15,6 +15,10 @@ When a batch covers several load days (a backfill), step 4 runs per load day
 and the latest load day's winner then wins the key, exactly as loading the
 days one after the other would.
 
+Most rows share their key with no other, and for them there is nothing to compare: only rows whose key
+may repeat go through steps 1 and 4, found by a small hash per row (see :func:`mark_repeats`). So a
+batch is hardly moved between tasks, unless much of it was delivered twice.
+
 Every row of a prepared batch carries ``outcome`` (``kept``, ``rejected`` or
 ``superseded``) and ``reason``, so one materialised batch feeds the merge, the
 quarantine and the load counts.
@@ -28,12 +32,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxmart.functions.timefn import day_of
-from fxmart.operators.quality import conform, first_reason, rate_checks
-from fxmart.specs import RATE_COLUMNS, RATES, TRANSFER_ACCOUNT_KEY, TRANSFER_COLUMNS, TRANSFERS, TableSpec
+from fxmart.operators.quality import conform, first_reason, rate_checks, typed_key
+from fxmart.specs import RATES, TRANSFER_ACCOUNT_KEY, TRANSFER_COLUMNS, TRANSFERS, TableSpec
 
 KEPT, REJECTED, SUPERSEDED = "kept", "rejected", "superseded"
 CONFLICT = "conflict"
 
+# Bits that mark the hashes of repeated keys; as bitmaps they take 16 MB at most, however large the batch is.
+REPEAT_BITS = 1 << 27
+
 # Columns the account-based merge overwrites on a match.
 ACCOUNT_MERGE_UPDATES = ("currency_code", "country", "status", "transaction_type", "amount")
 
@@ -69,6 +76,42 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(right, same, "left").drop(*[f"_key_{k}" for k in keys])
 
 
+def mark_repeats(rows: DataFrame, key: list[Column]) -> DataFrame:
+    """``rows`` with ``_repeats``: false only where no other row has the same ``key``.
+
+    Rows are counted by a hash of their key, which is all that moves. Each hash that occurs more than once sets
+    one of a fixed number of bits, and those reach every task. A row that meets another one's bit by chance is marked too, so
+    marked rows still have to be compared by their keys.
+    """
+    hashed = F.xxhash64(*key)
+    bit = F.pmod(F.col("_hash"), F.lit(REPEAT_BITS)) + 1
+    repeated = rows.select(hashed.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    bits = repeated.select(F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_position"))
+    bitmaps = bits.groupBy("_bucket").agg(F.bitmap_construct_agg("_position").alias("_bits"))
+    placed = rows.withColumn("_hash", hashed).withColumn("_bucket", F.bitmap_bucket_number(bit))
+    position = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, F.pmod(position, F.lit(8))) == 1
+    marked = placed.join(F.broadcast(bitmaps), "_bucket", "left").withColumn("_repeats", F.coalesce(is_set, F.lit(False)))
+    return marked.select(*rows.columns, "_repeats")
+
+
+def _prepare(rows: DataFrame, spec: TableSpec, load_day: Column | None, checks: list[tuple[str, Column]], rate_col: str | None) -> DataFrame:
+    """Outcome of every distinct row; only rows whose key may repeat are compared with others."""
+
+    def typed(distinct: DataFrame) -> DataFrame:
+        distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
+        return conform(distinct, spec, keep_source_time=True, carry=("load_day", "copies"))
+
+    marked = mark_repeats(rows.select(*spec.columns), typed_key(spec))
+    single = typed(marked.where(~F.col("_repeats")).drop("_repeats").withColumn("copies", F.lit(1).cast("long")))
+    single = single.withColumn("reason", first_reason(checks))
+    single = single.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit(KEPT)).otherwise(F.lit(REJECTED)))
+    repeated = marked.where(F.col("_repeats")).groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("copies"))
+    labelled = _label(typed(repeated), spec, checks, rate_col)
+    return single.unionByName(_latest_load_wins(labelled, spec) if load_day is not None else labelled)
+
+
 def _label(typed: DataFrame, spec: TableSpec, checks: list[tuple[str, Column]], rate_col: str | None) -> DataFrame:
     """Outcome of every typed row: rejected, superseded or kept (see module notes).
 
@@ -133,12 +176,7 @@ def prepare_transfers(
     (time rounded), ``day``, ``source_time``, ``load_day``, ``copies`` (how often
     the row was delivered), ``outcome`` and ``reason``.
     """
-    checks = transfer_batch_checks() if checks is None else checks
-    distinct = rows.groupBy(*TRANSFER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
-    typed = conform(distinct, TRANSFERS, keep_source_time=True, carry=("load_day", "copies"))
-    labelled = _label(typed, TRANSFERS, checks, None)
-    return _latest_load_wins(labelled, TRANSFERS) if load_day is not None else labelled
+    return _prepare(rows, TRANSFERS, load_day, transfer_batch_checks() if checks is None else checks, None)
 
 
 def prepare_rates(rows: DataFrame, load_day: Column | None = None) -> DataFrame:
@@ -148,11 +186,7 @@ def prepare_rates(rows: DataFrame, load_day: Column | None = None) -> DataFrame:
     latest is kept and the others superseded. Different rates on one key are
     all rejected as a conflict. Output as :func:`prepare_transfers`.
     """
-    distinct = rows.groupBy(*RATE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    distinct = distinct.withColumn("load_day", load_day if load_day is not None else F.lit(None).cast("date"))
-    typed = conform(distinct, RATES, keep_source_time=True, carry=("load_day", "copies"))
-    labelled = _label(typed, RATES, rate_batch_checks(), "currency_code_div")
-    return _latest_load_wins(labelled, RATES) if load_day is not None else labelled
+    return _prepare(rows, RATES, load_day, rate_batch_checks(), "currency_code_div")
 
 
 def rejected_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -186,6 +220,12 @@ def repeated_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> DataFra
     return batch.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
 
 
+def has_repeated_keys(batch: DataFrame, key: tuple[str, ...] | list[str]) -> bool:
+    """Whether a key value occurs more than once in ``batch``; whole keys are compared only if their hashes repeat."""
+    hashes = batch.select(F.xxhash64(*key).alias("_hash"))
+    return not repeated_keys(hashes, ["_hash"]).isEmpty() and not repeated_keys(batch, key).isEmpty()
+
+
 def split_repeated_account_keys(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows with a unique account-merge key and rows left out."""
     key = list(TRANSFER_ACCOUNT_KEY)

@@ -39,6 +39,13 @@ def conform(
     return out.withColumn("day", day_of(spec.time_col))
 
 
+def typed_key(spec: TableSpec) -> list[Column]:
+    """The primary key of a source row as :func:`conform` makes it."""
+    types = {f.name: f.dataType for f in spec.schema.fields}
+    cols = {k: F.col(k).try_cast(types[k]) for k in spec.key}
+    return [round_to_second(c) if k == spec.time_col else c for k, c in cols.items()]
+
+
 def conform_transfers(df: DataFrame) -> DataFrame:
     return conform(df, TRANSFERS)
 

@@ -418,3 +418,22 @@ def test_landed_times_and_open_quotes(spark):
         ("c", 4, "bad_timestamp"),
         ("t", 3, "field_count"),
     ]
+
+
+def test_repeats_are_found_however_few_bits_mark_them(spark, monkeypatch):
+    from fxmart.operators import merge
+
+    rows = [tx_row("a", amount=i % 3, when=f"2022-10-01 10:00:00.{i % 4}00") for i in range(8)]
+    rows += [tx_row(f"single{i}") for i in range(20)] + [tx_row("t", status=None)] * 2 + [tx_row("x" * 61)]
+    tx = transfers(spark, rows)
+
+    def outcomes():
+        return sorted(map(str, prepare_transfers(tx, F.to_date("transaction_dt")).collect()))
+
+    key = merge.typed_key(merge.TRANSFERS)
+    marked = {r.operation_id for r in merge.mark_repeats(tx, key).where("_repeats").collect()}
+    assert marked == {"a", "t"}
+    few = outcomes()
+    monkeypatch.setattr(merge, "REPEAT_BITS", 1)
+    assert merge.mark_repeats(tx, key).where("not _repeats").isEmpty()
+    assert outcomes() == few
