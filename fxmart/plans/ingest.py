@@ -34,14 +34,13 @@ from fxmart.operators.merge import (
     KEPT,
     REJECTED,
     SUPERSEDED,
+    has_repeated_keys,
     kept_rows,
     prepare_rates,
     prepare_transfers,
     rate_batch_checks,
-    repeated_keys,
     split_repeated_account_keys,
     transfer_batch_checks,
-    upsert,
     upsert_by_accounts,
 )
 from fxmart.operators.quality import first_reason
@@ -125,7 +124,7 @@ def stage_load(
         return None
     batch = run.write("batch", prepare_batch(kind, rows, per_day))
     kept = kept_rows(batch, spec)
-    if not repeated_keys(kept, key).isEmpty():
+    if has_repeated_keys(kept, key):
         run.release()
         raise DuplicateKeyError(f"{load_name}: the prepared batch repeats a key")
     # One small aggregate gives the outcome counts, the source rows behind them and the days the batch touches.
@@ -135,7 +134,10 @@ def stage_load(
         outcomes[r["outcome"]] += r["n"]
     days = sorted({r["day"] for r in tally if r["outcome"] == KEPT and r["day"] is not None})
     current = wh.read(kind.table, days).select(*spec.columns, "day")
-    updated = kept.join(current.select(*key), key, "left_semi").count()
+    # Only days that have rows can hold a key of the batch, so the others aren't compared.
+    fresh = kept.where(F.col("day").isin(batch_days(current))).select(*key, F.lit(True).alias("_replaced"))
+    current = run.write("current", current.join(fresh, key, "left").select(*spec.columns, "day", "_replaced"))
+    updated = current.where("_replaced").select(*key).distinct().count()
     counts = {
         "rows_before": wh.count(kind.table),
         "source_rows": sum(r["copies"] for r in tally),
@@ -147,7 +149,8 @@ def stage_load(
         "replaced_rows": current.count(),
     }
     run.write("counts", spark.createDataFrame([counts]))
-    run.write("merged", upsert(current, kept, key))
+    merged = current.where(F.col("_replaced").isNull()).drop("_replaced").unionByName(kept)
+    run.write("merged", wh.clustered(merged, spec))
     return run
 
 
@@ -156,7 +159,7 @@ def publish_load(wh: Warehouse, kind: LoadKind, run: RunFolder, load_name: str)
     batch = run.load("batch")
     counts = run.load("counts").first().asDict()
     merged = run.load("merged")
-    wh.overwrite_days(kind.table, merged)
+    wh.overwrite_days(kind.table, merged, clustered=True)
     q_cols = [c for c in wh.columns(kind.quarantine) if c != "load_name"]
     wh.overwrite_load(kind.quarantine, load_name, batch.where(F.col("outcome") == REJECTED).select(*q_cols))
     # Only the touched days changed, so the rest isn't counted again.
@@ -225,7 +228,7 @@ def append_batch(wh: Warehouse, kind: LoadKind, rows: DataFrame, load_name: str)
     batch = run.write("batch", prepare_batch(kind, rows))
     kept = kept_rows(batch, spec)
     current = wh.read(kind.table, batch_days(kept)).select(*key)
-    clashes = not repeated_keys(kept, key).isEmpty() or not kept.join(current, key, "left_semi").isEmpty()
+    clashes = has_repeated_keys(kept, key) or not kept.join(current, key, "left_semi").isEmpty()
     if clashes:
         run.release()
         raise DuplicateKeyError(f"{load_name}: staging already holds keys of this batch")

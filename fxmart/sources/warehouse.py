@@ -252,9 +252,14 @@ class Warehouse:
             session.conf.set(key, before)
             session.catalog.dropTempView(view)
 
-    def overwrite_days(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the day partitions present in ``df`` (which carries ``day``)."""
-        self._insert(table, self.clustered(df, self.day_specs[table]), "overwrite")
+    def overwrite_days(self, table: str, df: DataFrame, clustered: bool = False) -> None:
+        """Replace exactly the day partitions present in ``df`` (which carries ``day``).
+
+        With ``clustered``, ``df`` was read from files that :meth:`clustered` laid out, so its rows aren't moved again.
+        """
+        spec = self.day_specs[table]
+        rows = df.sortWithinPartitions("day", spec.time_col) if clustered else self.clustered(df, spec)
+        self._insert(table, rows, "overwrite")
 
     def append_days(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to their day partitions."""

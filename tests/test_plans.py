@@ -64,3 +64,44 @@ def test_mart_combines_before_every_shuffle(spark):
     assert exchanges
     for i in exchanges:
         assert "Aggregate" in lines[i + 1], lines[i : i + 2]
+
+
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
+    from fxmart.operators.merge import prepare_transfers
+
+    tx, _ = _tables(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(prepare_transfers(tx))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    lines = plan.split("Union", 1)[1].splitlines()[1:]
+    second = next(i for i, line in enumerate(lines) if line.startswith("+- "))
+    moved = [line for line in lines[:second] if "Exchange hashpartitioning(" in line]
+    assert moved and all("hashpartitioning(_hash#" in line or "hashpartitioning(_bucket#" in line for line in moved)
+
+
+def test_load_moves_kept_rows_once(spark, monkeypatch):
+    import uuid
+
+    from fxmart.plans import ingest
+    from fxmart.plans.runs import RunFolder
+    from fxmart.session import fresh_folder
+    from fxmart.sources.warehouse import STAGED_TRANSFERS, Warehouse
+    from tests.rows import transfers, tx_row
+
+    plans = {}
+    write, insert = RunFolder.write, Warehouse._insert
+    monkeypatch.setattr(RunFolder, "write", lambda run, name, df: plans.update({name: _plan(df)}) or write(run, name, df))
+    monkeypatch.setattr(
+        Warehouse, "_insert", lambda wh, table, df, *how: plans.update({table: _plan(df)}) or insert(wh, table, df, *how)
+    )
+    wh = Warehouse(spark, fresh_folder(spark, "once"), f"w_{uuid.uuid4().hex[:10]}")
+    wh.init_tables()
+    # A staging table that holds a key twice still loses both rows to one row of the batch.
+    wh.adopt(STAGED_TRANSFERS, transfers(spark, [tx_row("a", amount=1), tx_row("a", amount=2), tx_row("b")]))
+    batch = transfers(spark, [tx_row("a", amount=3), tx_row("c", when="2022-10-02 10:00:00")])
+    counts = ingest.load_batch(wh, ingest.TRANSFER_LOAD, batch, "batch")
+    assert (counts["updated_rows"], counts["inserted_rows"], counts["rows_after"]) == (1, 1, 3)
+    assert not [line for line in plans["merged"].splitlines() if "Join" in line and "operation_id" in line]
+    assert "Exchange" not in plans[STAGED_TRANSFERS]
