@@ -41,8 +41,8 @@ class RunFolder:
         return fs.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` under ``name`` and return the written copy."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Write ``df`` under ``name`` and return the written copy; it is read only once or twice, so it is packed tightly."""
+        df.write.mode("overwrite").option("compression", "zstd").parquet(self.path(name))
         return self.load(name)
 
     def load(self, name: str) -> DataFrame:

@@ -105,3 +105,12 @@ def test_load_moves_kept_rows_once(spark, monkeypatch):
     assert (counts["updated_rows"], counts["inserted_rows"], counts["rows_after"]) == (1, 1, 3)
     assert not [line for line in plans["merged"].splitlines() if "Join" in line and "operation_id" in line]
     assert "Exchange" not in plans[STAGED_TRANSFERS]
+
+
+def test_copies_for_one_run_are_packed_tightly(spark):
+    from fxmart.plans.runs import RunFolder
+
+    run = RunFolder(spark, "packing", "packing")
+    files = run.write("rows", spark.range(10)).inputFiles()
+    run.release()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
