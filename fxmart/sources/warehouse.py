@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ class Warehouse:
         self.rows_per_file = rows_per_file
         self.partitions: dict[str, str | None] = {}
         self.day_specs: dict[str, TableSpec] = dict(DAY_TABLES)
-        self.starts: dict[str, DataFrame] = {}
+        self.starts: dict[str, Callable[[list[dt.date] | None], DataFrame]] = {}
 
     # -- naming and registration ------------------------------------------
 
@@ -191,14 +192,10 @@ class Warehouse:
 
     def _unwritten(self, table: str, days: list[dt.date] | None) -> DataFrame:
         """Starting rows of the wanted days that no job has written yet."""
-        spec, start = self.day_specs[table], self.starts[table]
         written = self.written_days(table)
         if days is not None:
-            days = sorted(set(days) - set(written))
-            if not days:
-                return start.where(F.lit(False))
-            # The range of times reaches the scan of the starting table.
-            return start.where(day_range(spec.time_col, days[0], days[-1]) & F.col("day").isin(days))
+            return self.starts[table](sorted(set(days) - set(written)))
+        start = self.starts[table](None)
         return start.where(F.col("day").isNull() | ~F.col("day").isin(written)) if written else start
 
     def count(self, table: str) -> int:
@@ -290,12 +287,9 @@ class Warehouse:
         """Replace what one micro-batch has in a table partitioned by ``batch_id``; ``df`` must be small and not read the table."""
         self._insert(table, df.coalesce(1), "overwrite", ("batch_id", f"{int(batch_id)}L"))
 
-    def append_partitions(self, table: str, df: DataFrame) -> None:
-        """Add ``df``'s rows to their partitions, whatever the table's partition columns."""
-        parts = [p.strip() for p in (self.partitions.get(table) or "").split(",") if p.strip()]
-        if parts:
-            df = self.laid_out(df, parts, [c for c in df.columns if c not in parts], [])
-        self._insert(table, df, "append")
+    def overwrite_batch(self, table: str, batch_id: int, df: DataFrame) -> None:
+        """Replace what one micro-batch has in a table partitioned by ``batch_id``, leaving the rows in the tasks that hold them."""
+        self._insert(table, df, "overwrite", ("batch_id", f"{int(batch_id)}L"))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``, whatever the table's partition columns."""
@@ -311,7 +305,21 @@ class Warehouse:
         Later sessions have to name the same rows again.
         """
         spec = self.day_specs[table]
-        self.starts[table] = df.select(*spec.columns).withColumn("day", day_of(spec.time_col))
+        start = df.select(*spec.columns).withColumn("day", day_of(spec.time_col))
+
+        def rows(days: list[dt.date] | None) -> DataFrame:
+            if days is None:
+                return start
+            if not days:
+                return start.where(F.lit(False))
+            # The range of times reaches the scan of the starting table.
+            return start.where(day_range(spec.time_col, days[0], days[-1]) & F.col("day").isin(days))
+
+        self.starts[table] = rows
+
+    def merge_when_read(self, table: str, rows: Callable[[list[dt.date] | None], DataFrame]) -> None:
+        """Let ``table`` hold what ``rows`` gives at each read, for the named days or for all (None), until a job writes a day."""
+        self.starts[table] = rows
 
     def adopt(self, table: str, df: DataFrame) -> None:
         """Copy an existing table's rows into ``table`` as its starting contents."""

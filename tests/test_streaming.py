@@ -67,6 +67,27 @@ def test_stream_upsert_equals_one_load(spark):
     assert ("a", 3) in amounts and ("b", 9) in amounts
 
 
+def test_stream_batch_rewrites_no_stored_day(spark):
+    kind, wh = ingest.TRANSFER_LOAD, new_wh(spark)
+    upserts.prepare_stream(wh, kind, transfers(spark, START))
+
+    def staged():
+        return {(r.operation_id, r.amount) for r in wh.read(STAGED_TRANSFERS).collect()}
+
+    def conflicts():
+        return {r.operation_id for r in wh.read(kind.quarantine).where("reason = 'conflict'").collect()}
+
+    for _ in range(2):
+        upserts.handle_batch(wh, kind, transfers(spark, ARRIVALS[:4]), 0)
+    assert wh.written_days(STAGED_TRANSFERS) == []
+    assert staged() == {("a", 3), ("b", 9), ("keep", 100)} and conflicts() == {"b"}
+    # A day that a load has written keeps the load's rows and still takes later arrivals, here one that disputes a row.
+    ingest.load_batch(wh, kind, transfers(spark, [tx_row("loaded", when="2022-10-01 13:00:00")]), "load")
+    later = [tx_row("a", amount=4, when="2022-10-01 10:00:00.400"), tx_row("b", amount=5, when="2022-10-01 11:00:00.300")]
+    upserts.handle_batch(wh, kind, transfers(spark, later), 1)
+    assert staged() == {("b", 5), ("keep", 100), ("loaded", 100)} and conflicts() == {"a"}
+
+
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
