@@ -16,6 +16,8 @@ reject with the first failing reason, in this order: ``field_count``,
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,34 +151,36 @@ def parse_lines(lines: DataFrame, layout: LandedLayout) -> DataFrame:
         pos = F.array_position(F.col("_header"), name)
         return F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int")))
 
-    texts = {c: field(c) for c in layout.columns}
+    # Texts, values and reason are computed one after the other: each once per line, in code small enough for the JVM to compile.
+    place = ["file_name", "line_no", "line"]
+    texts = {c: F.col(f"_text_{c}") for c in layout.columns}
+    fields = data.select(*place, F.size("_f").alias("_n"), *[field(c).alias(f"_text_{c}") for c in layout.columns])
     typed: dict[str, Column] = {}
-    bad_number = F.lit(False)
     for c in layout.columns:
         t = texts[c]
         if c in layout.integers:
             typed[c] = F.when(t.rlike(INTEGER), t.try_cast(layout.integers[c]))
-            bad_number = bad_number | (t.isNotNull() & typed[c].isNull())
         elif c in layout.decimals:
             typed[c] = _decimal(t, layout.decimals[c])
-            bad_number = bad_number | (t.isNotNull() & typed[c].isNull())
         elif c == layout.time_col:
             typed[c] = _timestamp(t, layout.time_pattern)
         else:
             typed[c] = t
-    bad_time = texts[layout.time_col].isNotNull() & typed[layout.time_col].isNull()
-    missing = F.lit(False)
-    for c in layout.required:
-        missing = missing | texts[c].isNull()
+    values = fields.select("*", *[v.alias(c) for c, v in typed.items()])
+
+    def unreadable(c: str) -> Column:
+        return texts[c].isNotNull() & F.col(c).isNull()
+
+    bad_number = reduce(or_, [unreadable(c) for c in (*layout.integers, *layout.decimals)])
     reason = (
-        F.when(F.size("_f") != len(layout.columns), F.lit("field_count"))
+        F.when(F.col("_n") != len(layout.columns), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
-        .when(bad_time, F.lit("bad_timestamp"))
-        .when(missing, F.lit("null_value"))
+        .when(unreadable(layout.time_col), F.lit("bad_timestamp"))
+        .when(reduce(or_, [texts[c].isNull() for c in layout.required]), F.lit("null_value"))
     )
     # Behind inline, a filter on the result can't be pushed below the parse, which would split each line once per use.
-    row = F.struct(*[typed[c].alias(c) for c in layout.columns], "file_name", "line_no", "line", reason.alias("reason"))
-    return data.select(F.inline(F.array(row)))
+    row = F.struct(*layout.columns, *place, reason.alias("reason"))
+    return values.select(F.inline(F.array(row)))
 
 
 def good_rows(lines: DataFrame, layout: LandedLayout) -> DataFrame:

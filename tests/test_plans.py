@@ -6,7 +6,9 @@ import os
 
 from fxmart.operators.approx import approx_daily_senders
 from fxmart.operators.metrics import global_metrics
+from fxmart.sources import landed
 from fxmart.sources.parquet import read_table
+from fxmart.specs import LANDED_LINES_SCHEMA
 from tests.conftest import data_root
 
 
@@ -114,3 +116,10 @@ def test_copies_for_one_run_are_packed_tightly(spark):
     files = run.write("rows", spark.range(10)).inputFiles()
     run.release()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_each_field_of_a_landed_line_is_taken_once(spark):
+    lines = spark.createDataFrame([("transactions/a.csv", 1, "operation_id")], LANDED_LINES_SCHEMA)
+    plan = landed.parse_lines(lines, landed.TRANSFER_FILES)._jdf.queryExecution().optimizedPlan().toString()
+    # Taking a field looks up its place twice: whether it is there, and where.
+    assert 0 < plan.count("array_position(") <= 2 * len(landed.TRANSFER_FILES.columns)
